@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hierstat.operators import checks, diagnostics, model, series
+from hierstat.operators import checks, correlate, describe, diagnostics, grouped, model, profile, series
 from hierstat.plans.models import model_set
+from hierstat.session import run_dir, table_path
+from hierstat.sources import survey, uploads, workbooks
 
 
 def _ms(spark: SparkSession, data_dir: str):
@@ -164,3 +166,149 @@ def residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loess_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.loess_smooth(_ms(spark, data_dir))
+
+
+# -- profiles and descriptives -------------------------------------------------
+
+
+
+def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: survey.analysis_table(spark, data_dir, name) for name in survey.ANALYSIS_SOURCES}
+
+
+_CONTINUOUS = {survey.SURVEY: describe.SURVEY_CONTINUOUS, survey.CANDIDATES: describe.CANDIDATE_CONTINUOUS}
+_CATEGORICAL = {survey.SURVEY: describe.SURVEY_CATEGORICAL, survey.CANDIDATES: describe.CANDIDATE_CATEGORICAL}
+
+
+def clean_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned response table to this run's work folder and return it."""
+    out = run_dir(spark, "tables", "clean_responses")
+    return survey.write_clean_responses(spark, table_path(data_dir, survey.SURVEY), out)
+
+
+def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.dataset_summary(survey.analysis_table(spark, data_dir, survey.SURVEY))
+
+
+def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.profile_columns(_tables(spark, data_dir))
+
+
+def classify_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.classify_columns(_tables(spark, data_dir))
+
+
+def model_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.model_candidates(_tables(spark, data_dir))
+
+
+def approx_profile_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.approx_profile_distinct(_tables(spark, data_dir))
+
+
+def describe_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
+    return describe.describe_continuous(_tables(spark, data_dir), _CONTINUOUS)
+
+
+def approx_describe_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
+    return describe.describe_continuous(_tables(spark, data_dir), _CONTINUOUS, approx_accuracy=10000)
+
+
+def frequency_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return describe.frequency_table(_tables(spark, data_dir), _CATEGORICAL)
+
+
+def describe_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = survey.analysis_table(spark, data_dir, survey.SURVEY)
+    return describe.describe_by_group(df, "department", describe.SURVEY_SCALES)
+
+
+def unit_descriptives(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = survey.analysis_table(spark, data_dir, survey.SURVEY)
+    units = spark.read.parquet(table_path(data_dir, "org_units"))
+    return describe.unit_descriptives(df, units)
+
+
+def correlation_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = survey.analysis_table(spark, data_dir, survey.SURVEY)
+    return correlate.correlation_pearson(df, describe.SURVEY_CONTINUOUS)
+
+
+def correlation_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = survey.analysis_table(spark, data_dir, survey.CANDIDATES)
+    return correlate.correlation_spearman(df, describe.CANDIDATE_CONTINUOUS)
+
+
+def correlation_kendall(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = survey.analysis_table(spark, data_dir, survey.CANDIDATES)
+    return correlate.correlation_kendall(df, describe.CANDIDATE_CONTINUOUS)
+
+
+# -- grouped fits --------------------------------------------------------------
+
+CORE_SPEC = 101
+BATTERY_SPEC = 201
+
+
+def per_unit_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grouped.grouped_change(_ms(spark, data_dir), CORE_SPEC, "unit_id", "bigint")
+
+
+def per_wave_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grouped.grouped_final(_ms(spark, data_dir), CORE_SPEC, "wave", "string")
+
+
+def per_site_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grouped.grouped_change(_ms(spark, data_dir), BATTERY_SPEC, "site_code", "string")
+
+
+# -- uploads -------------------------------------------------------------------
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "upload_lines"))
+
+
+def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "upload_workbooks"))
+
+
+def import_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse all uploads, write typed cells and quarantined lines, return the per-file report."""
+    out = run_dir(spark, "uploads")
+    uploads.import_upload(_lines(spark, data_dir), out)
+    return uploads.import_upload(_lines(spark, data_dir))
+
+
+def clean_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.clean_names(_lines(spark, data_dir))
+
+
+def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.read_csv(_lines(spark, data_dir))
+
+
+def profile_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.profile_upload(_lines(spark, data_dir))
+
+
+def replace_on_reupload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current upload per file name; also overwrites the current-lines table."""
+    out = run_dir(spark, "uploads")
+    return uploads.replace_on_reupload(_lines(spark, data_dir), out)
+
+
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.preview(_lines(spark, data_dir))
+
+
+def list_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.list_sheets(_workbooks(spark, data_dir))
+
+
+def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.read_workbooks(_workbooks(spark, data_dir))
+
+
+def workbook_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.workbook_profile(_workbooks(spark, data_dir))

@@ -83,12 +83,30 @@ def running_before(
     offsets = totals.select(
         _PID, *group_cols, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset")
     )
-    joined = local.join(F.broadcast(offsets), [_PID, *group_cols], "inner")
+    joined = null_safe_join(local, offsets, [_PID, *group_cols])
     return joined.withColumn(out, F.col("_offset") + F.col(_LOCAL)).drop(
         "_offset", _LOCAL, _PID, _WEIGHT
     )
 
 
+def null_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", small_right: bool = True
+) -> DataFrame:
+    """Equi-join on ``keys`` where a null key matches a null key; keeps one copy of the keys.
+
+    ``small_right`` broadcasts the right side; callers pass it only for
+    tables bounded by groups or partitions.
+    """
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    if small_right:
+        renamed = F.broadcast(renamed)
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], out: str = "position") -> DataFrame:
     """1-based position of each row in its group, in the order of ``order_cols``."""
     return running_before(df, group_cols, order_cols, None, "_before").withColumn(
@@ -123,7 +141,7 @@ def interpolated_quantiles(
         .withColumn("_hi", F.ceil("_h").cast("long"))
         .withColumn("_frac", F.col("_h") - F.col("_lo"))
     )
-    hits = ranked.join(F.broadcast(wanted), list(group_cols), "inner").where(
+    hits = null_safe_join(ranked, wanted, list(group_cols)).where(
         ((F.col("_lo") > F.col("_cum")) & (F.col("_lo") <= F.col("_cum") + F.col("_cnt")))
         | ((F.col("_hi") > F.col("_cum")) & (F.col("_hi") <= F.col("_cum") + F.col("_cnt")))
     )

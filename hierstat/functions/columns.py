@@ -32,7 +32,7 @@ def fixed(x: Column, digits: int, null_text: str = "NA") -> Column:
     """Fixed notation with exactly ``digits`` decimals after rounding; -0 prints as 0."""
     r = F.round(x.cast("double"), digits)
     r = F.when(r == 0, F.lit(0.0)).otherwise(r)
-    return F.coalesce(F.format_string(f"%.{digits}f", r), F.lit(null_text))
+    return F.when(r.isNull(), F.lit(null_text)).otherwise(F.format_string(f"%.{digits}f", r))
 
 
 def p_text(p: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hierstat.operators import checks, correlate, describe, diagnostics, grouped, model, profile, series
+from hierstat.operators import checks, correlate, describe, diagnostics, grouped, model, profile, report, series
 from hierstat.plans.models import model_set
 from hierstat.session import run_dir, table_path
 from hierstat.sources import survey, uploads, workbooks
@@ -312,3 +312,31 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.workbook_profile(_workbooks(spark, data_dir))
+
+
+# -- reports -------------------------------------------------------------------
+
+
+def apa_regression_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.apa_regression_table(_ms(spark, data_dir))
+
+
+def apa_hierarchical_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.apa_hierarchical_table(_ms(spark, data_dir))
+
+
+def apa_coefficient_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.apa_coefficient_table(_ms(spark, data_dir))
+
+
+def descriptive_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.descriptive_report(_ms(spark, data_dir))
+
+
+def regression_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole analysis run; side tables are written to this run's work folder."""
+    return report.regression_run(_ms(spark, data_dir), run_dir(spark, "regression_run"))
+
+
+def apa_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.apa_report(_ms(spark, data_dir))

@@ -96,6 +96,35 @@ _ACK_D = [7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e00,
 _ACK_P_LOW = 0.02425
 
 
+def with_normal_ppf(df, p_col: str, out: str):
+    """Add column ``out`` = normal quantile of ``p_col``, staged so the refinement step
+    reuses one computed first guess instead of inlining it several times."""
+    p = F.col(p_col)
+    staged = df.withColumn("_ppf_x0", _acklam(p))
+    x0 = F.col("_ppf_x0")
+    staged = staged.withColumn("_ppf_u", (normal_cdf(x0) - p) * F.lit(2.5066282746310002) * F.exp(x0 * x0 / 2.0))
+    u = F.col("_ppf_u")
+    refined = x0 - u / (1.0 + x0 * u / 2.0)
+    result = (
+        F.when(p.isNull() | (p < 0) | (p > 1), F.lit(None).cast("double"))
+        .when(p == 0, F.lit(float("-inf")))
+        .when(p == 1, F.lit(float("inf")))
+        .otherwise(refined)
+    )
+    return staged.withColumn(out, result).drop("_ppf_x0", "_ppf_u")
+
+
+def _acklam(p: Column) -> Column:
+    q = p - 0.5
+    r = q * q
+    central = q * _poly(r, _ACK_A) / (_poly(r, _ACK_B) * r + 1.0)
+    ql = F.sqrt(-2.0 * F.log(p))
+    low = _poly(ql, _ACK_C) / (_poly(ql, _ACK_D) * ql + 1.0)
+    qu = F.sqrt(-2.0 * F.log(1.0 - p))
+    high = -_poly(qu, _ACK_C) / (_poly(qu, _ACK_D) * qu + 1.0)
+    return F.when(p < _ACK_P_LOW, low).when(p > 1.0 - _ACK_P_LOW, high).otherwise(central)
+
+
 def normal_ppf(p: Column) -> Column:
     """Standard normal quantile: Acklam's approximation and one Halley step."""
     q = p - 0.5

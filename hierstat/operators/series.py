@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hierstat.functions.columns import normal_ppf
+from hierstat.functions.columns import with_normal_ppf
 from hierstat.plans.models import ModelSet
 from hierstat.plans.order import interpolated_quantiles, positions
 
@@ -26,7 +26,7 @@ LOESS_BINS = 4096
 
 def qq_points(ms: ModelSet) -> DataFrame:
     """Sorted standardized and raw residuals against normal quantiles, with the quartile line."""
-    d = ms.all_diagnostics().select("spec_id", "row_id", "residual", "std_resid")
+    d = ms.diag.select("spec_id", "row_id", "residual", "std_resid")
     by_std = positions(d.select("spec_id", "row_id", "std_resid"), ["spec_id"], ["std_resid", "row_id"], "i")
     by_raw = positions(d.select("spec_id", "row_id", "residual"), ["spec_id"], ["residual", "row_id"], "i")
     sizes = d.groupBy("spec_id").agg(F.count(F.lit(1)).alias("n"))
@@ -42,16 +42,17 @@ def qq_points(ms: ModelSet) -> DataFrame:
         by_std.select("spec_id", "i", F.col("std_resid").alias("std_sorted")), ["spec_id", "i"]
     ).join(F.broadcast(consts), "spec_id")
     a = F.when(F.col("n") <= 10, F.lit(3.0 / 8)).otherwise(F.lit(0.5))
-    theo = normal_ppf((F.col("i") - a) / (F.col("n") + 1 - 2 * a))
+    joined = joined.withColumn("_prob", (F.col("i") - a) / (F.col("n") + 1 - 2 * a))
+    joined = with_normal_ppf(joined, "_prob", "theoretical")
     return joined.select(
-        "spec_id", F.col("i").cast("long").alias("i"), theo.alias("theoretical"), "std_sorted", "resid_sorted",
+        "spec_id", F.col("i").cast("long").alias("i"), "theoretical", "std_sorted", "resid_sorted",
         "line_slope", "line_intercept",
     )
 
 
 def residual_histogram(ms: ModelSet) -> DataFrame:
     """Thirty-bin density-scaled histogram of the residuals, empty bins included."""
-    d = ms.all_diagnostics().select("spec_id", "residual")
+    d = ms.diag.select("spec_id", "residual")
     rng = d.groupBy("spec_id").agg(
         F.min("residual").alias("lo"), F.max("residual").alias("hi"), F.count(F.lit(1)).alias("n")
     )
@@ -99,7 +100,7 @@ def residual_density(ms: ModelSet) -> DataFrame:
     aggregation), and the kernel sum runs over bin centers in one bounded
     group per spec; the binning error is far below 1% of the peak.
     """
-    d = ms.all_diagnostics().select("spec_id", "residual")
+    d = ms.diag.select("spec_id", "residual")
     stats = d.groupBy("spec_id").agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("residual").alias("sd"),
         F.min("residual").alias("lo"), F.max("residual").alias("hi"),
@@ -171,7 +172,7 @@ def loess_smooth(ms: ModelSet) -> DataFrame:
     x and sum of y), and each grid point's weighted quadratic fit runs over
     those bins in one bounded group.
     """
-    d = ms.all_diagnostics().select("spec_id", "fitted", "residual", "std_resid")
+    d = ms.diag.select("spec_id", "fitted", "residual", "std_resid")
     panels = F.array(
         F.struct(F.lit("residual_vs_fitted").alias("panel"), F.col("fitted").alias("x"), F.col("residual").alias("y")),
         F.struct(F.lit("scale_location").alias("panel"), F.col("fitted").alias("x"),

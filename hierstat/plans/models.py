@@ -71,6 +71,8 @@ class ModelSet:
         attach_levels(self.valid, self.sources)
         self._fits: DataFrame | None = None
         self._final: dict[int, FinalModel] | None = None
+        self._diag: DataFrame | None = None
+        self._positioned: DataFrame | None = None
 
     @property
     def valid(self) -> list[Spec]:
@@ -201,6 +203,23 @@ class ModelSet:
             out = out.unionByName(p)
         return out
 
+    @property
+    def diag(self) -> DataFrame:
+        """Row diagnostics of all final models, checkpointed once and shared by every check."""
+        if self._diag is None:
+            work_dir(self.spark)
+            self._diag = self.all_diagnostics().checkpoint(eager=True)
+        return self._diag
+
+    @property
+    def positioned(self) -> DataFrame:
+        """``diag`` with each row's 1-based position in time order within its sample."""
+        if self._positioned is None:
+            from hierstat.plans.order import positions
+
+            self._positioned = positions(self.diag, ["spec_id"], ["order_ts", "row_id"]).checkpoint(eager=True)
+        return self._positioned
+
     def final_stats(self) -> DataFrame:
         """n, p, sse and s of every final model, one small row per spec."""
         return self.fits.where("is_final").select(

@@ -30,24 +30,25 @@ def work_dir(spark: SparkSession) -> str:
         spark.conf.set(_CHECKPOINT_KEY, configured)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(configured, "checkpoints"))
-    ship_package(spark, configured)
+    ship_package(spark)
     return configured
 
 
-def ship_package(spark: SparkSession, folder: str) -> None:
-    """Make this package importable by Python workers (once per application)."""
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    The archive is built beside the driver, which serves it to the executors, so the work folder may be in any store.
+    """
     app = spark.sparkContext.applicationId
     with _ship_lock:
         if app in _shipped:
             return
         root = os.path.dirname(os.path.abspath(__file__))
-        target = os.path.join(folder, "pyfiles", app)
-        os.makedirs(target, exist_ok=True)
-        archive = os.path.join(target, "hierstat.zip")
+        archive = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="hierstat-")), "hierstat.zip")
         with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
             for base, _, files in os.walk(root):
                 for name in files:
-                    if name.endswith(".py") or name.endswith(".sql"):
+                    if name.endswith((".py", ".sql", ".txt")):
                         full = os.path.join(base, name)
                         zf.write(full, os.path.join("hierstat", os.path.relpath(full, root)))
         spark.sparkContext.addPyFile(archive)

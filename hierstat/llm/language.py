@@ -16,18 +16,23 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hierstat.llm.common import WORD_BYTES, as_bytes, filter_rows, is_held_out, map_batches, read_table
+from hierstat.llm.common import as_bytes, filter_rows, is_held_out, map_batches, read_table, words
 
 UNKNOWN = "und"
 #: Texts sampled for each language's dictionary, about, and the most bytes that one of them and all of them give.
 SAMPLE_TEXTS = 600
 EXCERPT_BYTES = 1_000
-DICTIONARY_BYTES = 112_640
+DICTIONARY_BYTES = 32_768
 #: A text is compressed in parts of so many bytes, so that the dictionary counts as much at its end as at its start.
 PART_BYTES = 4_096
-LEVEL = 3
+#: A text of fewer bytes is compressed in several rotations, since one of them tells languages apart by a few bytes only.
+SHORT_BYTES = 256
+#: Matches of four bytes count already: most words are short.
+SETTINGS = {
+    "strategy": zstandard.STRATEGY_GREEDY, "min_match": 4, "window_log": 18, "hash_log": 17, "chain_log": 17, "write_content_size": False,
+}
 #: Least share of the second smallest size that the smallest must save.
-LEAST_MARGIN = 0.001
+LEAST_MARGIN = 0.0005
 
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -39,18 +44,23 @@ class LanguageModel:
         self.names = sorted(samples)
         self.compress = []
         for name in self.names:
+            settings = zstandard.ZstdCompressionParameters(**SETTINGS)
             data = zstandard.ZstdCompressionDict(samples[name], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            data.precompute_compress(level=LEVEL)
-            self.compress.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=data, write_content_size=False).compress)
+            data.precompute_compress(compression_params=settings)
+            self.compress.append(zstandard.ZstdCompressor(dict_data=data, compression_params=settings).compress)
 
     def classify(self, text: bytes | None) -> tuple[str, float, float]:
         """Language, score from 0 to 1, and margin. A text without letters is ``und`` with score and margin 0."""
         if not text or not self.names:
             return UNKNOWN, 0.0, 0.0
-        plain = text.translate(WORD_BYTES)
+        plain = b" ".join(words(text))
         if not _LETTER.search(text.decode()):
             return UNKNOWN, 0.0, 0.0
-        sizes = [sum(len(press(plain[k : k + PART_BYTES])) for k in range(0, len(plain), PART_BYTES)) for press in self.compress]
+        if len(plain) < SHORT_BYTES:
+            parts = [plain[k:] + b" " + plain[:k] for k in range(0, len(plain), max(1, len(plain) // 8))]
+        else:
+            parts = [plain[k : k + PART_BYTES] for k in range(0, len(plain), PART_BYTES)]
+        sizes = [sum(len(press(part)) for part in parts) for press in self.compress]
         best = min(sizes)
         second = sorted(sizes)[1] if len(sizes) > 1 else 2 * best
         weights = [math.exp((best - size) / (1 + 0.02 * best)) for size in sizes]
@@ -72,7 +82,7 @@ def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "te
     middle = F.greatest(F.lit(1), (F.length("text") / 2 - EXCERPT_BYTES / 2).cast("int"))
     samples: dict[str, list[bytes]] = defaultdict(list)
     for row in drawn.select("lang", F.substring("text", middle, F.lit(EXCERPT_BYTES)).alias("text")).orderBy(F.xxhash64("text")).collect():
-        samples[row.lang].append(row.text.encode().translate(WORD_BYTES))
+        samples[row.lang].append(b" ".join(words(row.text.encode())))
     return {lang: b" ".join(texts)[:DICTIONARY_BYTES] for lang, texts in samples.items()}
 
 

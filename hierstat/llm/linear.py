@@ -43,8 +43,8 @@ def fit(
     pairs: tuple[Rows, Rows] | None = None,
     penalty: float = 0.0,
     sparsity: float = 3e-4,
-    rounds: int = 150,
-    rate: float = 0.5,
+    rounds: int = 300,
+    rate: float = 1.0,
 ) -> np.ndarray:
     """Weights of a logistic model for labels from 0 to 1.
 

@@ -22,8 +22,6 @@ from hierstat.llm.linear import BUCKETS, Rows, fit, sigmoid
 
 #: Texts, about, that the scorer learns from. The rules' accuracies come from the votes on all texts.
 SAMPLE_TEXTS = 12_000
-#: Share of good texts that the estimation starts from.
-GOOD_SHARE = 0.8
 #: A text with this score or more is of good quality.
 THRESHOLD = 0.5
 CACHE_WORDS = 500_000
@@ -33,46 +31,57 @@ BAD, NONE, GOOD = 0, 1, 2
 _SHAPE = ((re.compile(rb"[A-Z]+"), b"A"), (re.compile(rb"[a-z\x80-\xff]+"), b"a"), (re.compile(rb"[0-9]+"), b"0"))
 
 
-def _between(value: float, good: float, bad: float) -> int:
-    """Good up to one bound, bad from another on."""
-    return GOOD if value <= good else BAD if value >= bad else NONE
+#: Chances of the votes bad, none and good on a bad and on a good text that are assumed at first: of a rule that looks for
+#: a fault, and of the one that looks for sentences.
+FAULT = np.array([[0.2, 0.799, 0.001], [0.01, 0.989, 0.001]])
+SENTENCES = np.array([[0.001, 0.6, 0.399], [0.001, 0.3, 0.699]])
+#: Weight of these assumptions beside the votes, as a share of all texts, and the share of good texts at first.
+PRIOR, GOOD_SHARE = 0.1, 0.8
+
+_CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_SYMBOLS = b"!#$%&*|~^<>{}=@_+\\"
 
 
 def votes(tokens: list[bytes]) -> list[int]:
-    """Votes of all rules on a text, given as its words with their punctuation."""
+    """Votes of all rules on a text, given as its words with their punctuation.
+
+    Most rules look for one fault each and have no opinion on texts without it. The last one looks for whole sentences.
+    """
     n = len(tokens)
     if not n:
-        return [BAD] + [NONE] * 5
-    counts = Counter(tokens)
-    text = b" ".join(tokens)
-    letters = len(text) - len(text.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
-    upper = len(text) - len(text.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
-    odd = len(text) - len(text.translate(None, b"!#$%&*|~^<>{}=@_+\\"))
-    ends = text.count(b".") + text.count(b"?")
-    return [
-        _between(1 / n, 0.2, 0.5),
-        _between(upper / max(1, letters), 0.15, 0.4),
-        _between(odd / n, 0.05, 0.3),
-        _between(counts.most_common(1)[0][1] / n if n >= 20 else 0.15, 0.15, 0.3),
-        _between(1 - len(counts) / n if n >= 20 else 0.5, 0.5, 0.8),
-        GOOD if 0.02 <= ends / n <= 0.5 else BAD if n >= 50 and ends / n < 0.01 else NONE,
+        return [BAD, NONE, NONE, NONE, NONE, NONE, NONE]
+    text, different = b" ".join(tokens), len(set(tokens))
+    letters = len(text) - len(text.translate(None, _CAPITALS + _CAPITALS.lower()))
+    capitals = len(text) - len(text.translate(None, _CAPITALS))
+    symbols = len(text) - len(text.translate(None, _SYMBOLS))
+    most = max(Counter(tokens).values()) if n >= 20 else 0
+    ends = sum(t.endswith((b".", b"?")) for t in tokens)
+    faults = [
+        letters < len(text) / 4,
+        capitals > 0.4 * letters,
+        symbols > 0.2 * n,
+        symbols > 0.05 * len(text),
+        most > 0.2 * n,
+        n >= 20 and different < 0.4 * n ** 0.9,
     ]
+    return [BAD if fault else NONE for fault in faults] + [GOOD if 0.02 * n <= ends <= 0.5 * n else NONE]
 
 
 def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[float, np.ndarray]:
-    """Share of good texts, and for each class and rule the probability of each vote, from votes alone.
+    """Share of good texts, and for each class and rule the chance of each vote, from the votes alone.
 
-    ``patterns`` has a row of votes for each different pattern, ``counts`` how many texts gave it. It starts from rules
-    that are right more often than not.
+    ``patterns`` has a row of votes for each different pattern, ``counts`` how many texts gave it. Each round takes the
+    probabilities that follow from the chances so far, and from those the chances again.
     """
-    seen = np.eye(3)[patterns]
-    share = GOOD_SHARE
-    chance = np.tile(np.array([[0.6, 0.3, 0.1], [0.1, 0.3, 0.6]])[:, None], (1, patterns.shape[1], 1))
+    seen, total = np.eye(3)[patterns], counts.sum()
+    start = np.stack([FAULT] * (patterns.shape[1] - 1) + [SENTENCES], axis=1)
+    share, chance = GOOD_SHARE, start
     for _ in range(rounds):
         good = posterior(patterns, share, chance)
-        for k, weight in enumerate((counts * (1 - good), counts * good)):
-            chance[k] = (np.einsum("p,prv->rv", weight, seen) + 1) / (weight.sum() + 3)
-        share = float(np.clip((counts @ good + 1) / (counts.sum() + 2), 0.01, 0.99))
+        weights = np.stack([counts * (1 - good), counts * good])
+        chance = np.einsum("kp,prv->krv", weights, seen) + PRIOR * total * start
+        chance /= (weights.sum(1) + PRIOR * total)[:, None, None]
+        share = float(np.clip(counts @ good / total, 0.01, 0.99))
     return share, chance
 
 

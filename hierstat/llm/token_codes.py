@@ -7,8 +7,11 @@ every 512th position, so any one token is read with a look at a few bytes and no
 
 from __future__ import annotations
 
+import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,11 @@ END_ID = 1
 #: Positions between two entries of a rank directory.
 RANK_STEP = 512
 #: Words whose ids a worker remembers before it starts afresh.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 800_000
+
+#: The visible characters by which byte-level tokenizers write bytes that have none of their own, in order from U+0100.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+BYTE_SIGNS = {byte: 256 + k for k, byte in enumerate(_HIDDEN)}
 
 Level = tuple[bytes, bytes, bytes]
 
@@ -67,23 +74,51 @@ def token_at(levels: list[Level], position: int) -> int:
 
 
 class WordIds:
-    """Ids of whole texts by a tokenizer whose tokens never hold white space, so that words can be encoded one by one."""
+    """Ids of whole texts by a tokenizer whose tokens never hold white space, so that words can be encoded one by one.
+
+    It also splits between a letter or digit and most punctuation and ignores case, so "Word", "word," and "word." share
+    the work done for "word".
+    """
 
     def __init__(self, tokenizer: bytes):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer.decode())
-        self.cache: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes | None]) -> Iterator[np.ndarray]:
-        for text in texts:
-            found = text.split() if text else []
-            if len(self.cache) > CACHE_WORDS:
-                self.cache.clear()
-            if new := [*set(found).difference(self.cache)]:
-                coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                self.cache.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in coded)))
-            yield np.frombuffer(b"".join(map(self.cache.__getitem__, found)), "<u4")
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {b"": b""}
+
+    def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
+        found = [text.split() if text else [] for text in texts]
+        if len(self.words) > CACHE_WORDS:
+            self.words.clear()
+        if len(self.parts) > CACHE_WORDS:
+            self.parts = {b"": b""}
+        new = {word: self._split(word) for word in set().union(*found).difference(self.words)}
+        if parts := [*{part for pair in new.values() for part in pair}.difference(self.parts)]:
+            self._learn(parts)
+        self.words.update((word, self.parts[head] + self.parts[tail]) for word, (head, tail) in new.items())
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, x)), np.uint32) for x in found]
+
+    def _learn(self, parts: list[bytes]) -> None:
+        """Encode new parts; lower-case letters alone need nothing but the tokenizer's merges."""
+        merges, others = self.tokenizer.model.tokenize, []
+        for part in parts:
+            if part.isalpha():
+                self.parts[part] = array("I", [x.id for x in merges(part.decode())]).tobytes()
+            elif (text := part.decode()).isalpha() and text.islower() and is_normalized("NFC", text):
+                self.parts[part] = array("I", [x.id for x in merges(part.decode("latin-1").translate(BYTE_SIGNS))]).tobytes()
+            else:
+                others.append(part)
+        coded = self.tokenizer.encode_batch_fast([part.decode() for part in others], add_special_tokens=False)
+        self.parts.update(zip(others, (array("I", x.ids).tobytes() for x in coded)))
+
+    @staticmethod
+    def _split(word: bytes) -> tuple[bytes, bytes]:
+        if b"<|" in word:  # special tokens are matched as they are written
+            return word, b""
+        head = word.rstrip(b".,;:!?*#$%&|")
+        return (head.lower(), word[len(head) :]) if head[-1:].isalnum() else (word.lower(), b"")
 
 
 _encoders: dict[int, WordIds] = {}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hierstat.operators import checks, correlate, describe, diagnostics, grouped, model, profile, report, series
 from hierstat.plans.models import model_set
-from hierstat.session import run_dir, table_path
+from hierstat.session import new_dir, table_path
 from hierstat.sources import survey, uploads, workbooks
 
 
@@ -180,9 +180,9 @@ _CONTINUOUS = {survey.SURVEY: describe.SURVEY_CONTINUOUS, survey.CANDIDATES: des
 _CATEGORICAL = {survey.SURVEY: describe.SURVEY_CATEGORICAL, survey.CANDIDATES: describe.CANDIDATE_CATEGORICAL}
 
 
-def clean_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the cleaned response table to this run's work folder and return it."""
-    out = run_dir(spark, "tables", "clean_responses")
+def clean_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned response table to ``out_dir``, by default a new folder, and return it."""
+    out = out_dir or new_dir(spark, "clean_responses")
     return survey.write_clean_responses(spark, table_path(data_dir, survey.SURVEY), out)
 
 
@@ -273,9 +273,9 @@ def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "upload_workbooks"))
 
 
-def import_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_upload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse all uploads, write typed cells and quarantined lines, return the per-file report."""
-    out = run_dir(spark, "uploads")
+    out = out_dir or new_dir(spark, "uploads")
     uploads.import_upload(_lines(spark, data_dir), out)
     return uploads.import_upload(_lines(spark, data_dir))
 
@@ -292,9 +292,9 @@ def profile_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.profile_upload(_lines(spark, data_dir))
 
 
-def replace_on_reupload(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_on_reupload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current upload per file name; also overwrites the current-lines table."""
-    out = run_dir(spark, "uploads")
+    out = out_dir or new_dir(spark, "uploads")
     return uploads.replace_on_reupload(_lines(spark, data_dir), out)
 
 
@@ -333,9 +333,9 @@ def descriptive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.descriptive_report(_ms(spark, data_dir))
 
 
-def regression_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole analysis run; side tables are written to this run's work folder."""
-    return report.regression_run(_ms(spark, data_dir), run_dir(spark, "regression_run"))
+def regression_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole analysis run; side tables are written to ``out_dir``, by default a new folder."""
+    return report.regression_run(_ms(spark, data_dir), out_dir or new_dir(spark, "regression_run"))
 
 
 def apa_report(spark: SparkSession, data_dir: str) -> DataFrame:

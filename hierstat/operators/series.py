@@ -27,7 +27,8 @@ LOESS_BINS = 4096
 def qq_points(ms: ModelSet) -> DataFrame:
     """Sorted standardized and raw residuals against normal quantiles, with the quartile line."""
     d = ms.diag.select("spec_id", "row_id", "residual", "std_resid")
-    by_std = positions(d.select("spec_id", "row_id", "std_resid"), ["spec_id"], ["std_resid", "row_id"], "i")
+    ranked = d.select("spec_id", "row_id", "std_resid", F.col("std_resid").isNull().alias("_none"))
+    by_std = positions(ranked, ["spec_id"], ["_none", "std_resid", "row_id"], "i")
     by_raw = positions(d.select("spec_id", "row_id", "residual"), ["spec_id"], ["residual", "row_id"], "i")
     sizes = d.groupBy("spec_id").agg(F.count(F.lit(1)).alias("n"))
     quart = interpolated_quantiles(d, ["spec_id"], "residual", [0.25, 0.75])

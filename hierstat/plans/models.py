@@ -14,7 +14,6 @@ no Python runs per row and nothing row-level is shuffled.
 from __future__ import annotations
 
 import math
-import os
 import threading
 from dataclasses import dataclass
 
@@ -23,12 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hierstat.plans.moments import moments, solve
+from hierstat.plans.serial import Stretch, serial_sums
 from hierstat.plans.specs import Spec, attach_levels, complete_condition, validate
-from hierstat.session import table_path, work_dir
+from hierstat.session import files_key, table_path, work_dir
 from hierstat.sources.survey import ANALYSIS_SOURCES, ORDER_KEY, analysis_table
 
 _lock = threading.Lock()
-_cache: dict[tuple[str, str], "ModelSet"] = {}
+_cache: dict[tuple[str, ...], "ModelSet"] = {}
 
 
 @dataclass
@@ -73,6 +73,7 @@ class ModelSet:
         self._final: dict[int, FinalModel] | None = None
         self._diag: DataFrame | None = None
         self._positioned: DataFrame | None = None
+        self._serial: dict[int, Stretch] | None = None
 
     @property
     def valid(self) -> list[Spec]:
@@ -197,12 +198,25 @@ class ModelSet:
         """Row diagnostics of every valid spec's final model, in one frame."""
         cols = ["spec_id", "row_id", "order_ts", "y", "fitted", "residual", "hat", "sigma_loo", "std_resid",
                 "cooks_d", *keep]
-        parts = [self.diagnostics(s, keep).select(*cols) for s in self.valid]
+        parts = [self.diagnostics(s, keep).select(*cols, self._centered(s)) for s in self.valid]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
 
+    def _centered(self, spec: Spec) -> Column:
+        """``values``: the model's terms less their means, then the residual."""
+        fm = self.final_models[spec.spec_id]
+        terms = [F.col(f"t{j}") - F.lit(float(fm.means[j])) for j in fm.kept]
+        return F.array(*terms, F.col("residual")).alias("values")
+
+    @property
+    def serial(self) -> dict[int, Stretch]:
+        """Sums over neighbouring rows of every sample in time order."""
+        if self._serial is None:
+            self._serial = serial_sums(self.positioned, {k: fm.n for k, fm in self.final_models.items()}) if self.valid else {}
+        return self._serial
+
     @property
     def diag(self) -> DataFrame:
         """Row diagnostics of all final models, checkpointed once and shared by every check."""
@@ -228,7 +242,8 @@ class ModelSet:
 
 
 def model_set(spark: SparkSession, data_dir: str) -> ModelSet:
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    tables = [table_path(data_dir, name) for name in (*ANALYSIS_SOURCES, "model_specs")]
+    key = (spark.sparkContext.applicationId, *(files_key(spark, path) for path in tables))
     with _lock:
         ms = _cache.get(key)
         if ms is None:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import tempfile
 import threading
+import uuid
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -55,14 +56,27 @@ def ship_package(spark: SparkSession) -> None:
         _shipped.add(app)
 
 
+def new_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for tables that a run writes without being told where."""
+    return run_dir(spark, name, uuid.uuid4().hex)
+
+
 def run_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the work dir that is private to this application."""
     app = spark.sparkContext.applicationId
     return os.path.join(work_dir(spark), "runs", app, *parts)
 
 
-def path_key(path: str) -> str:
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:16]
+def files_key(spark: SparkSession, path: str) -> str:
+    """Key of a table's files as they are now: it changes when a file is added, removed or written anew."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:24]
 
 
 def table_path(data_dir: str, name: str) -> str:

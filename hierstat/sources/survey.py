@@ -9,7 +9,6 @@ so the de-duplicating shuffle runs once.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hierstat.functions.columns import nan_to_null
-from hierstat.session import path_key, run_dir, table_path
+from hierstat.session import files_key, run_dir, table_path
 
 SURVEY = "survey_responses"
 CANDIDATES = "candidate_scores"
@@ -53,11 +52,11 @@ def analysis_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     source = table_path(data_dir, name)
     if name != SURVEY:
         return spark.read.parquet(source)
-    key = (spark.sparkContext.applicationId, os.path.abspath(source))
+    key = (spark.sparkContext.applicationId, files_key(spark, source))
     with _lock:
         out = _written.get(key)
         if out is None:
-            out = run_dir(spark, "clean", path_key(source), SURVEY)
+            out = run_dir(spark, "clean", key[1], SURVEY)
             write_clean_responses(spark, source, out)
             _written[key] = out
     return spark.read.parquet(out)

@@ -15,10 +15,10 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hierstat.functions.names import clean_name_udf
+from hierstat.functions.names import with_unique_names
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
@@ -140,12 +140,7 @@ def first_sheet(workbooks: DataFrame) -> dict[str, DataFrame]:
     )
     headers = cells.where(F.col("row_no") == 1).select("file_id", "sheet", F.col("col").alias("position"),
                                                        F.col("text").alias("raw"))
-    headers = headers.withColumn("_base", clean_name_udf(F.col("raw")))
-    # Header cells of one workbook: a few dozen rows per window partition.
-    rn = F.row_number().over(Window.partitionBy("file_id", "_base").orderBy("position"))
-    headers = headers.withColumn(
-        "name", F.when(rn > 1, F.concat(F.col("_base"), F.lit("_"), rn.cast("string"))).otherwise(F.col("_base"))
-    ).drop("_base")
+    headers = with_unique_names(headers, ["file_id", "sheet"])
     missing = (F.col("text") == "NA") | (F.col("text") == "")
     data = cells.where(F.col("row_no") > 1).select(
         "file_id", "row_no", F.col("col").alias("position"),

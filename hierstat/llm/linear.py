@@ -5,11 +5,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 #: Buckets that features are hashed into; bucket 0 is the constant of every text.
 BUCKETS = 1 << 18
 
 
+def bucket_sets(column: pa.ChunkedArray) -> list[np.ndarray | None]:
+    """The lists of a column as arrays that share its memory."""
+    lists = column.combine_chunks()
+    ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+    found = np.split(lists.flatten().to_numpy(), ends[:-1]) if len(lists) else []
+    return [x if known else None for x, known in zip(found, lists.is_valid().to_pylist())]
+
+
 @dataclass
 class Rows:
     """Sets of buckets, one for each text, laid end to end."""

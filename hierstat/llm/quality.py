@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hierstat.llm.common import as_bytes, map_batches, read_table
-from hierstat.llm.linear import BUCKETS, Rows, fit, sigmoid
+from hierstat.llm.linear import BUCKETS, Rows, bucket_sets, fit, sigmoid
 
 #: Texts, about, that the scorer learns from. The rules' accuracies come from the votes on all texts.
 SAMPLE_TEXTS = 12_000
@@ -148,7 +148,7 @@ def learn_quality(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE_
     part = min(1.0, sample / counts.sum())
     drawn = docs.where(F.pmod(F.coalesce(F.xxhash64(text_col), F.lit(0)), F.lit(1_000_003)) < part * 1_000_003).select(text_col)
     found = map_batches(drawn, run, "label double, buckets array<int>").toArrow()
-    return fit(Rows.of([np.array(x, np.int32) for x in found["buckets"].to_pylist()]), found["label"].to_numpy(), sparsity=1e-4)
+    return fit(Rows.of(bucket_sets(found["buckets"])), found["label"].to_numpy(), sparsity=1e-4)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

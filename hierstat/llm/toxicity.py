@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hierstat.llm.common import as_bytes, is_held_out, map_batches, read_table, words
-from hierstat.llm.linear import BUCKETS, Rows, fit, sigmoid
+from hierstat.llm.linear import BUCKETS, Rows, bucket_sets, fit, sigmoid
 
 #: Most labelled texts, about, that the model learns from.
 SAMPLE_TEXTS = 12_000
@@ -87,10 +87,10 @@ def learn_toxicity(docs: DataFrame, label_col: str = "toxic", text_col: str = "t
     share = min(1.0, sample / max(1, known.count()))
     drawn = known.where(F.pmod(F.coalesce(F.xxhash64(text_col), F.lit(0)), F.lit(1_000_003)) < share * 1_000_003)
     found = labelled_features(drawn, label_col, text_col).toArrow()
-    lists = [[np.array(x, np.int32) if x is not None else None for x in found[c].to_pylist()] for c in ("buckets", "swapped")]
-    both = [(a, b) for a, b in zip(*lists) if b is not None]
+    plain, swapped = bucket_sets(found["buckets"]), bucket_sets(found["swapped"])
+    both = [(a, b) for a, b in zip(plain, swapped) if b is not None]
     pairs = Rows.of([a for a, _ in both]), Rows.of([b for _, b in both])
-    return fit(Rows.of(lists[0]), found["label"].to_numpy(), pairs, PENALTY)
+    return fit(Rows.of(plain), found["label"].to_numpy(), pairs, PENALTY)
 
 
 def score_texts(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

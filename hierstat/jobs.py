@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hierstat.operators import checks, correlate, describe, diagnostics, grouped, model, profile, report, series
+from hierstat.operators import checks, correlate, custom, describe, diagnostics, grouped, model, profile, report, series
 from hierstat.plans.models import model_set
 from hierstat.session import new_dir, table_path
-from hierstat.sources import survey, uploads, workbooks
+from hierstat.sources import orders, survey, uploads, workbooks
 
 
 def _ms(spark: SparkSession, data_dir: str):
@@ -262,6 +262,17 @@ def per_site_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.grouped_change(_ms(spark, data_dir), BATTERY_SPEC, "site_code", "string")
 
 
+ORDER_BLOCKS = [
+    ("Customer", ["c_acctbal", "c_mktsegment"]), ("Order", ["o_orderpriority"]), ("Basket", ["n_lines", "quantity"]),
+]
+
+
+def order_revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of customer, order and basket explains the net revenue of an order."""
+    tables = [spark.read.parquet(table_path(data_dir, name)) for name in ("orders", "lineitem", "customer")]
+    return custom.fit_blocks(orders.order_table(*tables), "revenue", ORDER_BLOCKS)
+
+
 # -- uploads -------------------------------------------------------------------
 
 

@@ -13,19 +13,19 @@ from pyspark.sql import functions as F
 
 from hierstat.operators.model import _COEF_ARRAYS
 from hierstat.plans.models import ModelSet
-from hierstat.plans.moments import moments, solve
+from hierstat.plans.moments import grouped_moments, solve
 from hierstat.plans.specs import MIN_ROWS
 
 
 def grouped_fits(ms: ModelSet, spec_id: int, group: str) -> DataFrame | None:
     """Solve table of spec ``spec_id`` per value of ``group``; None if the spec is not valid."""
-    spec = next((s for s in ms.valid if s.spec_id == spec_id), None)
+    spec = next((s for s in ms.fitted if s.spec_id == spec_id), None)
     if spec is None:
         return None
     k = len(spec.terms)
     cols = [f"t{i}" for i in range(k)] + ["y"]
     sample = ms.sample(spec, keep=(group,))
-    m = moments(sample, [group], cols).where(F.col("n") >= MIN_ROWS)
+    m = grouped_moments(sample, group, cols).where(F.col("n") >= MIN_ROWS)
     m = m.select(
         group, "n", "means", "covs",
         F.array(*[F.lit(t) for t in spec.terms]).cast("array<string>").alias("terms"),

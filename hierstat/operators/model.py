@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hierstat.functions.columns import stars
+from hierstat.functions.frames import union_all
 from hierstat.plans.models import ModelSet
 from hierstat.plans.specs import complete_condition
 
@@ -40,15 +41,15 @@ def spec_validation(ms: ModelSet) -> DataFrame:
 def complete_cases(ms: ModelSet) -> DataFrame:
     """Rows before and after dropping rows missing any model variable, per valid spec."""
     parts = []
-    for s in ms.valid:
-        src = ms.source_rows(s)
-        parts.append(
-            src.agg(
-                F.count(F.lit(1)).alias("original_rows"),
-                F.count_if(complete_condition(s.model_columns)).alias("final_rows"),
-            ).select(F.lit(s.spec_id).cast("long").alias("spec_id"), "original_rows", "final_rows")
-        )
-    out = _union(parts)
+    for name, df in ms.sources.items():
+        specs = [s for s in ms.valid if s.source == name]
+        if specs:
+            counts = df.agg(F.count(F.lit(1)).alias("original_rows"),
+                            *[F.count_if(complete_condition(s.model_columns)).alias(f"n{s.spec_id}") for s in specs])
+            per_spec = [F.struct(F.lit(s.spec_id).cast("bigint").alias("spec_id"), F.col(f"n{s.spec_id}").alias("final_rows"))
+                        for s in specs]
+            parts.append(counts.select("original_rows", F.inline(F.array(*per_spec))))
+    out = union_all(ms.spark, parts, "original_rows bigint, spec_id bigint, final_rows bigint")
     return out.select(
         "spec_id", "original_rows",
         (F.col("original_rows") - F.col("final_rows")).alias("removed_rows"),
@@ -60,22 +61,15 @@ def complete_cases(ms: ModelSet) -> DataFrame:
 def missing_summary(ms: ModelSet) -> DataFrame:
     """Missing values of each valid spec's outcome and kept predictors over its whole source."""
     parts = []
-    for s in ms.valid:
-        variables = s.model_columns
-        agg = ms.source_rows(s).agg(
-            F.count(F.lit(1)).alias("_rows"),
-            *[F.count_if(F.col(v).isNull()).alias(f"_m{i}") for i, v in enumerate(variables)],
-        )
-        long = agg.select(
-            F.lit(s.spec_id).cast("long").alias("spec_id"),
-            "_rows",
-            F.inline(F.array(*[
-                F.struct(F.lit(v).alias("variable"), F.col(f"_m{i}").alias("n_missing"))
-                for i, v in enumerate(variables)
-            ])),
-        )
-        parts.append(long)
-    return _union(parts).select(
+    for name, df in ms.sources.items():
+        wanted = [(s.spec_id, v) for s in ms.valid if s.source == name for v in s.model_columns]
+        if wanted:
+            place = {v: f"m{i}" for i, v in enumerate(dict.fromkeys(v for _, v in wanted))}
+            counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(v).isNull()).alias(m) for v, m in place.items()])
+            cells = [F.struct(F.lit(k).cast("bigint").alias("spec_id"), F.lit(v).alias("variable"), F.col(place[v]).alias("n_missing"))
+                     for k, v in wanted]
+            parts.append(counts.select("_rows", F.inline(F.array(*cells))))
+    return union_all(ms.spark, parts, "_rows bigint, spec_id bigint, variable string, n_missing bigint").select(
         "spec_id", "variable", "n_missing",
         F.try_divide(100.0 * F.col("n_missing"), F.col("_rows")).alias("pct_missing"),
     )
@@ -83,20 +77,20 @@ def missing_summary(ms: ModelSet) -> DataFrame:
 
 def encode_factors(ms: ModelSet) -> DataFrame:
     """Treatment coding of each valid spec's factors: levels, baseline and 0/1 terms."""
-    rows = []
-    for s in ms.valid:
-        for f in sorted(s.factors, key=s.predictors.index):
-            for i, (text, _, count) in enumerate(s.levels.get(f, [])):
-                rows.append((s.spec_id, f, text, i == 0, None if i == 0 else f"{f}{text}", int(count)))
-    return ms.spark.createDataFrame(
-        rows, "spec_id bigint, variable string, level string, is_baseline boolean, term string, n bigint"
+    key = F.struct("num", "level")
+    first = ms.levels.groupBy("spec_id", "variable").agg(F.min(key).alias("_first"))
+    # One row per spec and factor.
+    coded = ms.levels.join(F.broadcast(first), ["spec_id", "variable"]).withColumn("is_baseline", key.eqNullSafe(F.col("_first")))
+    return coded.select(
+        "spec_id", "variable", "level", "is_baseline",
+        F.when(~F.col("is_baseline"), F.concat("variable", "level")).alias("term"), "n",
     )
 
 
 def standardize(ms: ModelSet) -> DataFrame:
     """Z-scores of the outcome and numeric predictors over each valid spec's sample."""
     parts = []
-    for s in ms.valid:
+    for s in ms.fitted:
         fm = ms.final_models[s.spec_id]
         k = len(s.terms)
         n = fm.n
@@ -111,7 +105,7 @@ def standardize(ms: ModelSet) -> DataFrame:
             z = (F.col(col) - F.lit(float(fm.means[idx]))) / F.lit(sd) if sd > 0 else F.lit(None).cast("double")
             structs.append(F.struct(F.lit(name).alias("variable"), z.alias("z")))
         parts.append(ms.sample(s).select("spec_id", "row_id", F.inline(F.array(*structs))))
-    return _union(parts).select("spec_id", "row_id", "variable", "z")
+    return union_all(ms.spark, parts, "spec_id bigint, row_id bigint, variable string, z double")
 
 
 def _coef_rows(fits: DataFrame) -> DataFrame:
@@ -188,7 +182,7 @@ def regression_run_steps(ms: ModelSet) -> DataFrame:
 def _scales(ms: ModelSet) -> DataFrame:
     """Per final term: sd_x / sd_y, with factor terms unscaled (sd_x = 1)."""
     rows = []
-    for s in ms.valid:
+    for s in ms.fitted:
         fm = ms.final_models[s.spec_id]
         n, k = fm.n, len(fm.terms)
         sd_y = math.sqrt(fm.cross[k, k] / (n - 1)) if n > 1 else math.nan
@@ -276,7 +270,7 @@ def coefficient_table(ms: ModelSet) -> DataFrame:
 def vif(ms: ModelSet) -> DataFrame:
     """Generalized variance inflation per kept predictor of final models with two or more predictors."""
     rows = []
-    for s in ms.valid:
+    for s in ms.fitted:
         if len(s.predictors) < 2:
             continue
         fm = ms.final_models[s.spec_id]
@@ -309,9 +303,3 @@ def vif(ms: ModelSet) -> DataFrame:
         rows, "spec_id bigint, predictor string, df int, gvif double, gvif_adj double, severity string"
     )
 
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

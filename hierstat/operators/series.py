@@ -20,7 +20,7 @@ from hierstat.plans.models import ModelSet
 from hierstat.plans.order import interpolated_quantiles, positions
 
 QQ_Z = 0.6744897502
-DENSITY_BINS = 4096
+BINS_PER_BANDWIDTH = 32
 LOESS_BINS = 4096
 
 
@@ -89,17 +89,18 @@ def _density_curve(pdf: pd.DataFrame) -> pd.DataFrame:
     if not bw > 0:
         dens = np.full(512, np.nan)
     else:
-        z = (x[:, None] - centers[None, :]) / bw
-        dens = (np.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)) @ counts / (n * bw)
+        kernel = [np.exp(-0.5 * ((point - centers) / bw) ** 2) @ counts for point in x]
+        dens = np.array(kernel) / (math.sqrt(2 * math.pi) * n * bw)
     return pd.DataFrame({"spec_id": spec, "j": j.astype("int32"), "x": x, "bw": bw, "density": dens})
 
 
 def residual_density(ms: ModelSet) -> DataFrame:
     """Gaussian kernel density of the residuals at 512 points.
 
-    Residuals are first counted in 4,096 equal bins per spec (a hash
-    aggregation), and the kernel sum runs over bin centers in one bounded
-    group per spec; the binning error is far below 1% of the peak.
+    Residuals are first counted in bins of a 32nd of the bandwidth (a hash
+    aggregation), and the kernel sum runs over the mean residual of each bin,
+    so the error stays far below 1% of the peak at every size. The number of
+    bins grows with the fifth root of the rows.
     """
     d = ms.diag.select("spec_id", "residual")
     stats = d.groupBy("spec_id").agg(
@@ -115,8 +116,8 @@ def residual_density(ms: ModelSet) -> DataFrame:
     consts = stats.join(quart, "spec_id").withColumn(
         "bw", 0.9 * spread * F.pow(F.col("n").cast("double"), F.lit(-0.2))
     )
-    width = (F.col("hi") - F.col("lo")) / DENSITY_BINS
-    b = F.least(F.floor((F.col("residual") - F.col("lo")) / width), F.lit(DENSITY_BINS - 1))
+    width = F.col("bw") / BINS_PER_BANDWIDTH
+    b = F.floor((F.col("residual") - F.col("lo")) / width)
     binned = (
         d.join(F.broadcast(consts), "spec_id")
         .withColumn("_b", F.when(width > 0, b).otherwise(F.lit(0)))
@@ -124,7 +125,7 @@ def residual_density(ms: ModelSet) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("count"), F.avg("residual").alias("center"))
     )
     table = binned.join(F.broadcast(consts.select("spec_id", "lo", "hi", "bw", "n")), "spec_id")
-    # One group per spec with at most DENSITY_BINS rows.
+    # One group per spec: its bins, not its rows.
     return table.groupBy("spec_id").applyInPandas(
         _density_curve, "spec_id bigint, j int, x double, bw double, density double"
     )

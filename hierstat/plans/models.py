@@ -2,8 +2,7 @@
 
 ``model_set(spark, data_dir)`` is the entry point of every model query. It
 validates the specifications, finds factor levels, aggregates one moments
-row per spec in a single Spark job (a union of per-spec aggregations),
-solves every step on the executors and checkpoints that small fit table, so
+row per spec from one scan of each source table, solves every step on the executors and checkpoints that small fit table, so
 all model queries of an application share one fit.
 
 Row-level diagnostics are column expressions over the sample with the
@@ -21,9 +20,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hierstat.plans.moments import moments, solve
+from hierstat.functions.frames import union_all
+from hierstat.plans.moments import sample_moments, solve
 from hierstat.plans.serial import Stretch, serial_sums
-from hierstat.plans.specs import Spec, attach_levels, complete_condition, validate
+from hierstat.plans.specs import LEVELS, Spec, attach_levels, complete_condition, level_table, validate
 from hierstat.session import files_key, table_path, work_dir
 from hierstat.sources.survey import ANALYSIS_SOURCES, ORDER_KEY, analysis_table
 
@@ -52,7 +52,7 @@ class FinalModel:
         return self.sse / (self.n - self.p) if self.n > self.p else math.nan
 
 
-def term_expression(spec: Spec, predictor: str, level) -> Column:
+def term_expression(predictor: str, level) -> Column:
     col = F.col(predictor)
     if level is None:
         return col.cast("double")
@@ -61,14 +61,45 @@ def term_expression(spec: Spec, predictor: str, level) -> Column:
     return F.when(col.cast("double") == F.lit(float(level)), 1.0).otherwise(0.0)
 
 
+MOMENT_ROWS = (
+    "spec_id bigint, n bigint, means array<double>, covs array<double>, terms array<string>, step_sizes array<int>, "
+    "block_names array<string>"
+)
+
+
+DIAGNOSTICS = (
+    "spec_id bigint, row_id bigint, order_ts timestamp_ntz, y double, fitted double, residual double, hat double, "
+    "sigma_loo double, std_resid double, cooks_d double, values array<double>"
+)
+
+
+def spec_moments(df: DataFrame, specs: list[Spec]) -> DataFrame:
+    """Moments and layout of every spec's model over ``df``, from one scan."""
+    names: dict[tuple, str] = {}
+    samples = {}
+    for s in specs:
+        wanted = [(predictor, level) for _, predictor, level in s.term_sources()] + [(s.outcome, None)]
+        samples[s.spec_id] = complete_condition(s.model_columns), [names.setdefault(w, f"c{len(names)}") for w in wanted]
+    columns = {name: term_expression(*key) for key, name in names.items()}
+    layout = df.sparkSession.createDataFrame(
+        [(s.spec_id, s.terms, s.step_sizes, [st.name for st in s.steps]) for s in specs],
+        "spec_id bigint, terms array<string>, step_sizes array<int>, block_names array<string>",
+    )
+    # One row per spec on either side.
+    return sample_moments(df, columns, samples).join(F.broadcast(layout), "spec_id")
+
+
 class ModelSet:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
         self.sources = {name: analysis_table(spark, data_dir, name) for name in ANALYSIS_SOURCES}
         self.spec_df = spark.read.parquet(table_path(data_dir, "model_specs"))
-        self.specs = validate(spark, self.spec_df, self.sources)
-        attach_levels(self.valid, self.sources)
+        self.specs = validate(self.spec_df, self.sources)
+        work_dir(spark)
+        with_factors = [(df, [s for s in self.valid if s.source == name and s.factors]) for name, df in self.sources.items()]
+        self.levels = union_all(spark, [level_table(df, specs) for df, specs in with_factors if specs], LEVELS).checkpoint()
+        attach_levels(self.valid, self.levels)
         self._fits: DataFrame | None = None
         self._final: dict[int, FinalModel] | None = None
         self._diag: DataFrame | None = None
@@ -79,6 +110,11 @@ class ModelSet:
     def valid(self) -> list[Spec]:
         return [s for s in self.specs if s.reason is None]
 
+    @property
+    def fitted(self) -> list[Spec]:
+        """Valid specs with a model; factors with very many levels have none."""
+        return [s for s in self.valid if not s.too_wide]
+
     def spec(self, spec_id: int) -> Spec:
         return next(s for s in self.specs if s.spec_id == spec_id)
 
@@ -96,28 +132,14 @@ class ModelSet:
             F.col(spec.outcome).cast("double").alias("y"),
         ]
         for i, (_, predictor, level) in enumerate(spec.term_sources()):
-            cols.append(term_expression(spec, predictor, level).alias(f"t{i}"))
+            cols.append(term_expression(predictor, level).alias(f"t{i}"))
         cols.extend(F.col(c) for c in keep)
         return src.where(complete_condition(spec.model_columns)).select(*cols)
 
     # -- fits --------------------------------------------------------------
     def moment_rows(self) -> DataFrame:
-        parts = []
-        for s in self.valid:
-            k = len(s.terms)
-            cols = [f"t{i}" for i in range(k)] + ["y"]
-            m = moments(self.sample(s), [], cols).select(
-                F.lit(s.spec_id).cast("long").alias("spec_id"),
-                "n", "means", "covs",
-                F.array(*[F.lit(t) for t in s.terms]).cast("array<string>").alias("terms"),
-                F.array(*[F.lit(x) for x in s.step_sizes]).cast("array<int>").alias("step_sizes"),
-                F.array(*[F.lit(st.name) for st in s.steps]).cast("array<string>").alias("block_names"),
-            )
-            parts.append(m)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        by_source = [(df, [s for s in self.fitted if s.source == name]) for name, df in self.sources.items()]
+        return union_all(self.spark, [spec_moments(df, specs) for df, specs in by_source if specs], MOMENT_ROWS)
 
     @property
     def fits(self) -> DataFrame:
@@ -198,11 +220,8 @@ class ModelSet:
         """Row diagnostics of every valid spec's final model, in one frame."""
         cols = ["spec_id", "row_id", "order_ts", "y", "fitted", "residual", "hat", "sigma_loo", "std_resid",
                 "cooks_d", *keep]
-        parts = [self.diagnostics(s, keep).select(*cols, self._centered(s)) for s in self.valid]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        parts = [self.diagnostics(s, keep).select(*cols, self._centered(s)) for s in self.fitted]
+        return union_all(self.spark, parts, DIAGNOSTICS)
 
     def _centered(self, spec: Spec) -> Column:
         """``values``: the model's terms less their means, then the residual."""
@@ -214,7 +233,7 @@ class ModelSet:
     def serial(self) -> dict[int, Stretch]:
         """Sums over neighbouring rows of every sample in time order."""
         if self._serial is None:
-            self._serial = serial_sums(self.positioned, {k: fm.n for k, fm in self.final_models.items()}) if self.valid else {}
+            self._serial = serial_sums(self.positioned, {k: fm.n for k, fm in self.final_models.items()}) if self.fitted else {}
         return self._serial
 
     @property

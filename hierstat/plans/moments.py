@@ -1,10 +1,9 @@
 """The one aggregation behind every model, and the solve that follows it.
 
-``moments`` reduces a sample to its size, column means and sample
-covariances (Spark's ``covar_samp`` merges partial results with the
-numerically stable pairwise update, so large offsets do not cancel). This is
-a hash aggregation with map-side partial results: a group holding a third of
-all rows costs no more than any other, and nothing row-level is shuffled.
+``sample_moments`` and ``grouped_moments`` reduce samples to their size, column
+means and sample covariances. Tasks add up their own rows first, so nothing
+row-level is shuffled. ``moment_columns`` states the same as plain aggregates
+for streams, which keep them as state.
 
 ``solve`` turns each moments row into one row per step of the block-wise
 model with ``mapInPandas``, so grouped fits (per unit, wave or site) are
@@ -13,10 +12,11 @@ solved on the executors as well.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,102 +35,109 @@ def moment_columns(cols: Sequence[str]) -> list[Column]:
     ]
 
 
-WIDE = 12
+def _terms_of(sums: int) -> int:
+    """Number of columns whose sums and products make ``sums`` values."""
+    return int((np.sqrt(9 + 8 * sums) - 3) / 2 + 0.5)
 
 
-def moments(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """One row per group: ``n``, ``means`` and ``covs`` of the rows of ``cols``.
+def _partial_sums(cols: list[str], shift: np.ndarray, split: Callable, schema: pa.Schema):
+    """Task that adds up values and products of every group which ``split`` finds in a batch."""
 
-    Up to ``WIDE`` columns this is one declarative aggregation. Wider models
-    would need hundreds of pairwise aggregates, whose plans alone take many
-    seconds to optimize, so they use ``gram_moments``.
-    """
-    if len(cols) > WIDE:
-        return gram_moments(df, keys, cols)
-    if keys:
-        return df.groupBy(*keys).agg(*moment_columns(cols))
-    return df.agg(*moment_columns(cols))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict = {}
+        for batch in batches:
+            x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype("float64") for c in cols]) - shift
+            for key, rows, picked in split(batch):
+                part = x[rows][:, picked]
+                n, total, products = found.get(key, (0, 0.0, 0.0))
+                found[key] = n + len(part), total + part.sum(axis=0), products + part.T @ part
+        for key, (n, total, products) in found.items():
+            if n:
+                values = np.concatenate([total, products[np.triu_indices(len(total))]])
+                counts = np.zeros(len(values), dtype=np.int64)
+                counts[0] = n
+                arrays = [pa.array([key] * len(values), schema.field(0).type), pa.array(np.arange(len(values), dtype=np.int32)),
+                          pa.array(values), pa.array(counts)]
+                yield pa.RecordBatch.from_arrays(arrays, schema=schema)
 
+    return run
 
-def _gram_partials(keys: list[str], cols: list[str], shift: np.ndarray, arrow_schema):
-    m = len(cols)
-    iu = np.triu_indices(m)
 
-    def run(batches):
-        import pyarrow as pa
+def _centered(key: str, shift_of: Callable):
+    """Task that turns sums of shifted values into means and sample covariances."""
 
-        acc: dict = {}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            x = np.column_stack(
-                [batch.column(c).to_numpy(zero_copy_only=False).astype("float64") for c in cols]
-            ) - shift
-            if keys:
-                pdf = batch.select(keys).to_pandas()
-                groups = pdf.groupby(keys, sort=False, dropna=False).indices.items()
-            else:
-                groups = [((), slice(None))]
-            for key, rows in groups:
-                xg = x[rows]
-                n, sx, sxx = acc.get(key, (0, 0.0, 0.0))
-                acc[key] = (n + xg.shape[0], sx + xg.sum(axis=0), sxx + xg.T @ xg)
-        out_keys = {k: [] for k in keys}
-        out_idx, out_val, out_n = [], [], []
-        for key, (n, sx, sxx) in acc.items():
-            key = key if isinstance(key, tuple) else (key,)
-            values = np.concatenate([sx, sxx[iu]])
-            for name, v in zip(keys, key):
-                out_keys[name].extend([v] * len(values))
-            out_idx.extend(range(len(values)))
-            out_val.extend(values.tolist())
-            out_n.extend([n] + [0] * (len(values) - 1))
-        if out_idx:
-            data = {**out_keys, "_idx": out_idx, "_val": out_val, "_n": out_n}
-            yield pa.RecordBatch.from_pydict(data, schema=arrow_schema)
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in frames:
+            means, covs = [], []
+            for value, n, sums in zip(pdf[key], pdf["n"], pdf["sums"]):
+                m = _terms_of(len(sums))
+                i, j = np.triu_indices(m)
+                mean = np.asarray(sums[:m]) / n
+                means.append(mean + shift_of(value))
+                covs.append((np.asarray(sums[m:]) - n * mean[i] * mean[j]) / max(n - 1, 1))
+            yield pd.DataFrame({key: pdf[key], "n": pdf["n"], "means": means, "covs": covs})
 
     return run
 
 
-def gram_moments(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Moments from per-partition Gram matrices, merged by a distributed sum.
+def _moments(df: DataFrame, key: T.StructField, cols: list[str], split: Callable, shift_of: Callable, shift: np.ndarray) -> DataFrame:
+    sums = T.StructType([key, T.StructField("_idx", T.IntegerType()), T.StructField("_val", T.DoubleType()),
+                         T.StructField("_n", T.LongType())])
+    partial = df.mapInArrow(_partial_sums(cols, shift, split, to_arrow_schema(sums)), sums)
+    summed = partial.groupBy(key.name, "_idx").agg(F.sum("_val").alias("_val"), F.sum("_n").alias("_n"))
+    # One row per group holds its m + m (m + 1) / 2 sums.
+    packed = summed.groupBy(key.name).agg(
+        F.sum("_n").alias("n"), F.array_sort(F.collect_list(F.struct("_idx", "_val"))).getField("_val").alias("sums")
+    )
+    out = T.StructType([key, T.StructField("n", T.LongType()), T.StructField("means", T.ArrayType(T.DoubleType())),
+                        T.StructField("covs", T.ArrayType(T.DoubleType()))])
+    return packed.mapInPandas(_centered(key.name, shift_of), out)
+
 
-    Each task multiplies its Arrow batches in NumPy and emits one row per
-    group and matrix entry; Spark sums those rows by (group, entry). Values
-    are shifted by a pilot mean first, so the final centering does not
-    cancel; the pilot comes from a bounded head of the data.
+def _column_means(df: DataFrame, cols: list[str]) -> np.ndarray:
+    row = df.agg(*[F.avg(c) for c in cols]).first()
+    return np.array([0.0 if v is None or v != v else v for v in row])
+
+
+def grouped_moments(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
+    """One row per value of ``key``: ``n``, ``means`` and ``covs`` (upper triangle) of its rows of ``cols``.
+
+    Each task multiplies its batches in NumPy and emits its sums, so a group holding a third of all rows costs no more
+    than any other. Values are taken relative to the exact column means, so large offsets do not cancel.
     """
-    keys, cols = list(keys), list(cols)
-    pilot = df.select(*cols).limit(10000).agg(*[F.avg(c).alias(c) for c in cols]).first()
-    shift = np.array([float(pilot[c]) if pilot[c] is not None else 0.0 for c in cols])
-    m = len(cols)
-    key_fields = [df.schema[k] for k in keys]
-    schema = T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in key_fields]
-        + [T.StructField("_idx", T.IntegerType()), T.StructField("_val", T.DoubleType()),
-           T.StructField("_n", T.LongType())]
-    )
-    arrow_schema = to_arrow_schema(schema)
-    partial = df.select(*keys, *cols).mapInArrow(_gram_partials(keys, cols, shift, arrow_schema), schema)
-    summed = partial.groupBy(*keys, "_idx").agg(F.sum("_val").alias("_val"), F.sum("_n").alias("_n"))
-    # One row per group holding its m + m(m+1)/2 sums.
-    packed = summed.groupBy(*keys).agg(
-        F.sum("_n").alias("n"),
-        F.array_sort(F.collect_list(F.struct("_idx", "_val"))).alias("_sums"),
-    )
-    sums = F.transform(F.col("_sums"), lambda e: e["_val"])
-    n = F.col("n").cast("double")
-    means = F.array(*[F.lit(float(shift[i])) + F.element_at(sums, i + 1) / n for i in range(m)])
-    covs = []
-    pos = m
-    for i in range(m):
-        for j in range(i, m):
-            sxx = F.element_at(sums, pos + 1)
-            covs.append(
-                F.try_divide(sxx - F.element_at(sums, i + 1) * F.element_at(sums, j + 1) / n, n - 1.0)
-            )
-            pos += 1
-    return packed.select(*keys, "n", means.alias("means"), F.array(*covs).alias("covs"))
+    cols = list(cols)
+    shift = _column_means(df, cols)
+    everything = np.arange(len(cols))
+
+    def split(batch: pa.RecordBatch):
+        coded = batch.column(key).dictionary_encode(null_encoding="encode")
+        codes, values = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+        order = np.argsort(codes, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(codes[order])) + 1):
+            if len(rows):
+                yield values[codes[rows[0]]], rows, everything
+
+    field = T.StructField(key, df.schema[key].dataType)
+    return _moments(df.select(key, *cols), field, cols, split, lambda value: shift, shift)
+
+
+def sample_moments(df: DataFrame, columns: dict[str, Column], samples: dict[int, tuple[Column, list[str]]]) -> DataFrame:
+    """Moments of many samples of one table, from one scan: ``spec_id``, ``n``, ``means``, ``covs``.
+
+    ``columns`` names the numbers that the samples share; a sample is the condition for its rows and the names of its
+    columns. Samples without rows give no row.
+    """
+    cols = list(columns)
+    wanted = df.select(*[c.alias(name) for name, c in columns.items()],
+                       *[member.alias(f"in_{k}") for k, (member, _) in samples.items()])
+    shift = _column_means(wanted, cols)
+    picked = {k: np.array([cols.index(name) for name in names]) for k, (_, names) in samples.items()}
+
+    def split(batch: pa.RecordBatch):
+        for k, positions in picked.items():
+            yield k, np.flatnonzero(batch.column(f"in_{k}").to_numpy(zero_copy_only=False)), positions
+
+    return _moments(wanted, T.StructField("spec_id", T.LongType()), cols, split, lambda k: shift[picked[k]], shift)
 
 
 STEP_FIELDS = [

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hierstat.sources.survey import ANALYSIS_SOURCES, ROW_KEY, is_numeric
+from hierstat.sources.survey import ROW_KEY, is_numeric
 
 MIN_ROWS = 10
 MAX_LEVELS = 2000
@@ -45,6 +45,7 @@ class Spec:
     factors: set[str] = field(default_factory=set)
     reason: str | None = None
     n_complete: int | None = None
+    too_wide: bool = False
     # Filled for valid specs once the sample's factor levels are known.
     levels: dict[str, list[tuple[str, object, int]]] = field(default_factory=dict)
 
@@ -140,42 +141,37 @@ def _steps_of(slots) -> tuple[list[Step], set[str], list[str]]:
     return steps, factors, named
 
 
-def validate(spark: SparkSession, spec_df: DataFrame, sources: dict[str, DataFrame]) -> list[Spec]:
+def checked_spec(spec_id: int, name: str | None, source: str, outcome: str, slots, sources: dict[str, DataFrame]) -> Spec:
+    """A spec with its steps and factors, and the first reason that its columns give against it."""
+    steps, factors, named = _steps_of(slots)
+    spec = Spec(spec_id=spec_id, name=name, source=source, outcome=outcome, steps=steps)
+    if source not in sources:
+        spec.reason = "unknown_source"
+        return spec
+    schema = {f.name: f.dataType for f in sources[source].schema.fields}
+    if outcome not in schema or any(p not in schema for p in named):
+        spec.reason = "unknown_column"
+    elif not is_numeric(schema[outcome]):
+        spec.reason = "text_outcome"
+    elif outcome in spec.predictors:
+        spec.reason = "outcome_in_blocks"
+    elif not spec.predictors:
+        spec.reason = "no_predictors"
+    else:
+        spec.factors = {p for p in spec.predictors if p in factors or not is_numeric(schema[p])}
+    return spec
+
+
+def validate(spec_df: DataFrame, sources: dict[str, DataFrame]) -> list[Spec]:
     """Validate every spec against its source; count complete rows with one pass per source."""
-    out: list[Spec] = []
-    pending: dict[str, list[Spec]] = {}
-    for spec_id, s in read_specs(spec_df).items():
-        steps, factors, named = _steps_of(s["slots"])
-        spec = Spec(spec_id=spec_id, name=s["name"], source=s["source"], outcome=s["outcome"], steps=steps)
-        out.append(spec)
-        if spec.source not in ANALYSIS_SOURCES or spec.source not in sources:
-            spec.reason = "unknown_source"
-            continue
-        schema = {f.name: f.dataType for f in sources[spec.source].schema.fields}
-        if spec.outcome not in schema or any(p not in schema for p in named):
-            spec.reason = "unknown_column"
-            continue
-        if not is_numeric(schema[spec.outcome]):
-            spec.reason = "text_outcome"
-            continue
-        if spec.outcome in spec.predictors:
-            spec.reason = "outcome_in_blocks"
+    out = [checked_spec(k, s["name"], s["source"], s["outcome"], s["slots"], sources) for k, s in read_specs(spec_df).items()]
+    for source, df in sources.items():
+        specs = [s for s in out if s.source == source and s.reason is None]
+        if not specs:
             continue
-        if not spec.predictors:
-            spec.reason = "no_predictors"
-            continue
-        spec.factors = {p for p in spec.predictors if p in factors or not is_numeric(schema[p])}
-        pending.setdefault(spec.source, []).append(spec)
-    for source, specs in pending.items():
-        df = sources[source]
-        counts = df.agg(
-            *[
-                F.count_if(complete_condition(s.model_columns)).alias(f"s{i}")
-                for i, s in enumerate(specs)
-            ]
-        ).first()
-        for i, s in enumerate(specs):
-            s.n_complete = int(counts[f"s{i}"])
+        counts = df.agg(*[F.count_if(complete_condition(s.model_columns)) for s in specs]).first()
+        for s, n in zip(specs, counts):
+            s.n_complete = int(n)
             if s.n_complete < MIN_ROWS:
                 s.reason = "too_few_rows"
     return out
@@ -188,48 +184,37 @@ def complete_condition(columns: list[str]):
     return cond
 
 
-def level_text(value) -> str:
-    """Levels print as stored; numbers in their shortest decimal text."""
-    if isinstance(value, str):
-        return value
-    if isinstance(value, bool):
-        return "TRUE" if value else "FALSE"
-    if isinstance(value, float):
-        if value.is_integer():
-            return str(int(value))
-        return repr(value)
-    return str(value)
+LEVELS = "spec_id bigint, variable string, level string, num double, n bigint"
+
 
+def level_table(df: DataFrame, specs: list[Spec]) -> DataFrame:
+    """Levels of every factor with their rows in the spec's sample, from one scan of the source.
 
-def attach_levels(specs: list[Spec], sources: dict[str, DataFrame]) -> None:
-    """Find each factor's levels in its spec's sample; one aggregation per spec with factors."""
+    Levels print as stored; whole numbers without decimals. ``num`` is the value of a numeric level.
+    """
+    cells = []
     for s in specs:
-        if s.reason is not None or not s.factors:
-            continue
-        sample = sources[s.source].where(complete_condition(s.model_columns))
-        factors = sorted(s.factors)
-        parts = []
-        for f in factors:
-            parts.append(
-                sample.groupBy(F.col(f).alias("value")).count().select(
-                    F.lit(f).alias("variable"), F.col("value").cast("string").alias("text"),
-                    F.col("value").cast("double").alias("num") if is_numeric(sample.schema[f].dataType)
-                    else F.lit(None).cast("double").alias("num"),
-                    "count",
-                )
-            )
-        levels_df = parts[0]
-        for p in parts[1:]:
-            levels_df = levels_df.unionByName(p)
-        rows = levels_df.collect()
-        if len(rows) > MAX_LEVELS:
-            raise ValueError(f"spec {s.spec_id}: factors have {len(rows)} levels, more than {MAX_LEVELS}")
-        for f in factors:
-            numeric = is_numeric(sample.schema[f].dataType)
-            mine = [r for r in rows if r.variable == f]
-            if numeric:
-                mine.sort(key=lambda r: r.num)
-                s.levels[f] = [(level_text(r.num), r.num, r["count"]) for r in mine]
-            else:
-                mine.sort(key=lambda r: r.text)
-                s.levels[f] = [(r.text, r.text, r["count"]) for r in mine]
+        for f in sorted(s.factors):
+            num = F.col(f).cast("double") if is_numeric(df.schema[f].dataType) else F.lit(None).cast("double")
+            cell = F.struct(F.lit(s.spec_id).cast("bigint").alias("spec_id"), F.lit(f).alias("variable"),
+                            F.col(f).cast("string").alias("level"), num.alias("num"))
+            cells.append(F.when(complete_condition(s.model_columns), cell))
+    long = df.select(F.explode(F.array(*cells)).alias("c")).where("c is not null").select("c.*")
+    whole = (F.col("num") == F.floor("num")) & (F.abs("num") < 1e15)
+    level = F.when(whole, F.col("num").cast("bigint").cast("string")).otherwise(F.col("level"))
+    return long.groupBy("spec_id", "variable", level.alias("level"), "num").agg(F.count(F.lit(1)).alias("n"))
+
+
+def attach_levels(specs: list[Spec], levels: DataFrame) -> None:
+    """Give specs the levels of their factors; a spec with more than ``MAX_LEVELS`` is marked as too wide to fit."""
+    sizes = {r.spec_id: r["count"] for r in levels.groupBy("spec_id").count().collect()}
+    for s in specs:
+        s.too_wide = sizes.get(s.spec_id, 0) > MAX_LEVELS
+    narrow = [s.spec_id for s in specs if s.factors and not s.too_wide]
+    found: dict[tuple[int, str], list] = {}
+    for r in levels.where(F.col("spec_id").isin(narrow)).collect() if narrow else []:
+        found.setdefault((r.spec_id, r.variable), []).append(r)
+    for s in specs:
+        for f in s.factors if not s.too_wide else ():
+            rows = sorted(found.get((s.spec_id, f), []), key=lambda r: (r.num is not None, r.num or 0.0, r.level))
+            s.levels[f] = [(r.level, r.level if r.num is None else r.num, r.n) for r in rows]

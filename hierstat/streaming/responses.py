@@ -61,7 +61,7 @@ def response_fit(
     stream = response_stream(spark, source, schema, files_per_trigger)
     cols = []
     for i, (_, predictor, level) in enumerate(spec.term_sources()):
-        cols.append(term_expression(spec, predictor, level).alias(f"t{i}"))
+        cols.append(term_expression(predictor, level).alias(f"t{i}"))
     sample = stream.where(complete_condition(spec.model_columns)).select(
         *cols, F.col(spec.outcome).cast("double").alias("y")
     )

@@ -5,9 +5,9 @@ validates the specifications, finds factor levels, aggregates one moments
 row per spec from one scan of each source table, solves every step on the executors and checkpoints that small fit table, so
 all model queries of an application share one fit.
 
-Row-level diagnostics are column expressions over the sample with the
-final model's coefficients and inverse cross-product matrix as literals:
-no Python runs per row and nothing row-level is shuffled.
+Row-level diagnostics of all models come from one more scan (``plans.rows``).
+Series that need single terms use column expressions with the final model as
+literals. Neither shuffles rows.
 """
 
 from __future__ import annotations
@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from hierstat.functions.frames import union_all
 from hierstat.plans.moments import sample_moments, solve
+from hierstat.plans.rows import DIAGNOSTICS, row_diagnostics
 from hierstat.plans.serial import Stretch, serial_sums
 from hierstat.plans.specs import LEVELS, Spec, attach_levels, complete_condition, level_table, validate
 from hierstat.session import files_key, table_path, work_dir
-from hierstat.sources.survey import ANALYSIS_SOURCES, ORDER_KEY, analysis_table
+from hierstat.sources.survey import ANALYSIS_SOURCES, ORDER_KEY, ROW_KEY, analysis_table
 
 _lock = threading.Lock()
 _cache: dict[tuple[str, ...], "ModelSet"] = {}
@@ -67,20 +68,19 @@ MOMENT_ROWS = (
 )
 
 
-DIAGNOSTICS = (
-    "spec_id bigint, row_id bigint, order_ts timestamp_ntz, y double, fitted double, residual double, hat double, "
-    "sigma_loo double, std_resid double, cooks_d double, values array<double>"
-)
-
-
-def spec_moments(df: DataFrame, specs: list[Spec]) -> DataFrame:
-    """Moments and layout of every spec's model over ``df``, from one scan."""
+def sample_columns(specs: list[Spec]) -> tuple[dict[str, Column], dict[int, tuple[Column, list[str]]]]:
+    """Named term and outcome columns that the specs share, and the rows and column names of each spec."""
     names: dict[tuple, str] = {}
     samples = {}
     for s in specs:
         wanted = [(predictor, level) for _, predictor, level in s.term_sources()] + [(s.outcome, None)]
         samples[s.spec_id] = complete_condition(s.model_columns), [names.setdefault(w, f"c{len(names)}") for w in wanted]
-    columns = {name: term_expression(*key) for key, name in names.items()}
+    return {name: term_expression(*key) for key, name in names.items()}, samples
+
+
+def spec_moments(df: DataFrame, specs: list[Spec]) -> DataFrame:
+    """Moments and layout of every spec's model over ``df``, from one scan."""
+    columns, samples = sample_columns(specs)
     layout = df.sparkSession.createDataFrame(
         [(s.spec_id, s.terms, s.step_sizes, [st.name for st in s.steps]) for s in specs],
         "spec_id bigint, terms array<string>, step_sizes array<int>, block_names array<string>",
@@ -216,19 +216,16 @@ class ModelSet:
             df = df.drop(*[f"w{j}" for j in kept])
         return df
 
-    def all_diagnostics(self, keep: tuple[str, ...] = ()) -> DataFrame:
-        """Row diagnostics of every valid spec's final model, in one frame."""
-        cols = ["spec_id", "row_id", "order_ts", "y", "fitted", "residual", "hat", "sigma_loo", "std_resid",
-                "cooks_d", *keep]
-        parts = [self.diagnostics(s, keep).select(*cols, self._centered(s)) for s in self.fitted]
+    def all_diagnostics(self) -> DataFrame:
+        """Row diagnostics of every fitted spec's final model, from one scan of each source."""
+        parts = []
+        for name, df in self.sources.items():
+            specs = [s for s in self.fitted if s.source == name]
+            if specs:
+                models = {s.spec_id: self.final_models[s.spec_id] for s in specs}
+                parts.append(row_diagnostics(df, ROW_KEY[name], ORDER_KEY[name], *sample_columns(specs), models))
         return union_all(self.spark, parts, DIAGNOSTICS)
 
-    def _centered(self, spec: Spec) -> Column:
-        """``values``: the model's terms less their means, then the residual."""
-        fm = self.final_models[spec.spec_id]
-        terms = [F.col(f"t{j}") - F.lit(float(fm.means[j])) for j in fm.kept]
-        return F.array(*terms, F.col("residual")).alias("values")
-
     @property
     def serial(self) -> dict[int, Stretch]:
         """Sums over neighbouring rows of every sample in time order."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hierstat.operators import checks, correlate, custom, describe, diagnostics, grouped, model, profile, report, series
+from hierstat.operators import checks, correlate, custom, describe, diagnostics, grouped, model, profile, report, series, validation
 from hierstat.plans.models import model_set
 from hierstat.session import new_dir, table_path
 from hierstat.sources import orders, survey, uploads, workbooks
@@ -262,6 +262,20 @@ def per_site_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.grouped_change(_ms(spark, data_dir), BATTERY_SPEC, "site_code", "string")
 
 
+def score_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted supervisor rating of every applicant without one, ranked, from the test battery's model."""
+    return validation.score_unrated(_ms(spark, data_dir), BATTERY_SPEC).withColumnRenamed("row_id", "candidate_id")
+
+
+def sensitivity_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.sensitivity_refit(_ms(spark, data_dir))
+
+
+def holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on the rows before 2026 and test on the rows since."""
+    return validation.holdout_validation(_ms(spark, data_dir), "2026-01-01 00:00:00")
+
+
 ORDER_BLOCKS = [
     ("Customer", ["c_acctbal", "c_mktsegment"]), ("Order", ["o_orderpriority"]), ("Basket", ["n_lines", "quantity"]),
 ]

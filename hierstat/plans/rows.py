@@ -7,7 +7,7 @@ on the number of terms times terms of every model.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,88 +22,145 @@ DIAGNOSTICS = (
 )
 
 
-def _masked(values: np.ndarray, known: np.ndarray) -> pa.Array:
-    return pa.array(values, mask=~(known & np.isfinite(values)))
+Samples = dict[int, tuple[Column, list[str]]]
 
 
-def _diagnose(model, terms: np.ndarray, y: np.ndarray) -> list[pa.Array]:
-    """``y`` and the columns after it in ``DIAGNOSTICS``, for complete rows of one model."""
+def _blocks(columns: dict[str, Column], samples: Samples):
+    """Function that gives the rows of each sample in a batch: its key, their places and their values."""
+    cols = list(columns)
+    picked = {k: [cols.index(name) for name in names] for k, (_, names) in samples.items()}
+
+    def blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype("float64") for c in cols])
+        for k, places in picked.items():
+            rows = np.flatnonzero(batch.column(f"in_{k}").to_numpy(zero_copy_only=False))
+            if len(rows):
+                yield k, rows, x[np.ix_(rows, places)]
+
+    return blocks
+
+
+def _shared(columns: dict[str, Column], samples: Samples) -> list[Column]:
+    return [*[c.alias(name) for name, c in columns.items()], *[member.alias(f"in_{k}") for k, (member, _) in samples.items()]]
+
+
+def _measures(model, terms: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
+    """Diagnostics of complete rows of one model; measures that a row does not have are NaN."""
     kept = model.kept
-    terms = terms[:, kept]
-    centered = terms - model.means[kept]
-    fitted = model.coef[0] + terms @ np.array([model.coef[j + 1] for j in kept], dtype=float)
+    centered = terms[:, kept] - model.means[kept]
+    fitted = model.coef[0] + terms[:, kept] @ np.array([model.coef[j + 1] for j in kept], dtype=float)
     residual = y - fitted
     hat = 1.0 / model.n + np.einsum("ij,ij->i", centered @ model.inv[np.ix_(kept, kept)], centered)
-    rest = 1.0 - hat
-    ok = rest > 1e-12
-    s2, free = model.s2, model.n - model.p - 1
+    rest = np.where(1.0 - hat > 1e-12, 1.0 - hat, math.nan)
+    free = model.n - model.p - 1
     with np.errstate(all="ignore"):
-        loo = np.sqrt((model.sse - residual**2 / rest) / free) if free > 0 else np.full(len(y), math.nan)
-        std = residual / np.sqrt(s2 * rest) if s2 > 0 else np.full(len(y), math.nan)
+        loo = np.sqrt((model.sse - residual**2 / rest) / (free if free > 0 else math.nan))
+        std = residual / np.sqrt((model.s2 if model.s2 > 0 else math.nan) * rest)
         cooks = std**2 * hat / (model.p * rest)
-    width = len(kept) + 1
-    values = pa.ListArray.from_arrays(
-        np.arange(0, (len(y) + 1) * width, width, dtype=np.int32), np.column_stack([centered, residual]).ravel()
-    )
-    return [*map(pa.array, (y, fitted, residual, hat)), *(_masked(v, ok) for v in (loo, std, cooks)), values]
+    return dict(centered=centered, fitted=fitted, residual=residual, hat=hat, rest=rest, loo=loo, std=std, cooks=cooks)
 
 
-def row_diagnostics(
-    df: DataFrame, row_key: str, order_key: str, columns: dict[str, Column], samples: dict[int, tuple[Column, list[str]]], models: dict
-) -> DataFrame:
+def _diagnose(model, terms: np.ndarray, y: np.ndarray) -> list[pa.Array]:
+    """``y`` and the columns after it in ``DIAGNOSTICS``."""
+    m = _measures(model, terms, y)
+    values = np.column_stack([m["centered"], m["residual"]])
+    ends = np.arange(0, values.size + 1, values.shape[1], dtype=np.int32)
+    known = [pa.array(v) for v in (y, m["fitted"], m["residual"], m["hat"])]
+    partly = [pa.array(m[name], mask=~np.isfinite(m[name])) for name in ("loo", "std", "cooks")]
+    return [*known, *partly, pa.ListArray.from_arrays(ends, values.ravel())]
+
+
+def row_diagnostics(df: DataFrame, row_key: str, order_key: str, columns: dict[str, Column], samples: Samples, models: dict) -> DataFrame:
     """``DIAGNOSTICS`` of the rows of every sample under its model.
 
     ``columns`` and ``samples`` are those of ``moments.sample_moments``; a sample's last column is its outcome. ``values``
     holds the non-aliased terms less their means, then the residual.
     """
-    cols = list(columns)
-    picked = {k: [cols.index(name) for name in names] for k, (_, names) in samples.items()}
+    blocks = _blocks(columns, samples)
     schema = StructType.fromDDL(DIAGNOSTICS)
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype("float64") for c in cols])
-            for k, places in picked.items():
-                rows = np.flatnonzero(batch.column(f"in_{k}").to_numpy(zero_copy_only=False))
-                if len(rows):
-                    part = x[np.ix_(rows, places)]
-                    keys = batch.select(["row_id", "order_ts"]).take(pa.array(rows)).columns
-                    spec = pa.array(np.full(len(rows), k, dtype=np.int64))
-                    found = [spec, *keys, *_diagnose(models[k], part[:, :-1], part[:, -1])]
-                    yield pa.RecordBatch.from_arrays([a.cast(f.type) for a, f in zip(found, arrow)], schema=arrow)
-
-    wanted = df.select(
-        F.col(row_key).cast("long").alias("row_id"), F.col(order_key).cast("timestamp_ntz").alias("order_ts"),
-        *[c.alias(name) for name, c in columns.items()], *[member.alias(f"in_{k}") for k, (member, _) in samples.items()],
-    )
-    return wanted.mapInArrow(run, schema)
+            for k, rows, part in blocks(batch):
+                keys = batch.select(["row_id", "order_ts"]).take(pa.array(rows)).columns
+                spec = pa.array(np.full(len(rows), k, dtype=np.int64))
+                found = [spec, *keys, *_diagnose(models[k], part[:, :-1], part[:, -1])]
+                yield pa.RecordBatch.from_arrays([a.cast(f.type) for a, f in zip(found, arrow)], schema=arrow)
 
+    keys = [F.col(row_key).cast("long").alias("row_id"), F.col(order_key).cast("timestamp_ntz").alias("order_ts")]
+    return df.select(*keys, *_shared(columns, samples)).mapInArrow(run, schema)
 
-def squared_residual_sums(diagnostics: DataFrame) -> dict[int, np.ndarray]:
-    """Per model: the sums of squared residuals times each centered term, then the sum of their squares."""
+
+def _totals(df: DataFrame, sums: Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray]]]) -> dict[int, np.ndarray]:
+    """Vectors that ``sums`` finds in the batches, added up for each key; one vector for each task and key is shuffled."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, np.ndarray] = {}
         for batch in batches:
-            specs, lists = batch.column(0).to_numpy(), batch.column(1)
-            ends = np.cumsum([0, *lists.value_lengths().to_numpy()])
-            flat = lists.flatten().to_numpy(zero_copy_only=False)
-            cuts = [0, *(np.flatnonzero(np.diff(specs)) + 1), len(specs)]
-            for a, b in zip(cuts, cuts[1:]):
-                if a < b:
-                    block = flat[ends[a] : ends[b]].reshape(b - a, -1)
-                    squares = block[:, -1] ** 2
-                    sums = np.append(squares @ block[:, :-1], squares @ squares)
-                    found[int(specs[a])] = found.get(int(specs[a]), 0.0) + sums
-        for k, sums in found.items():
-            yield pa.RecordBatch.from_pydict(
-                {"spec_id": np.full(len(sums), k), "place": np.arange(len(sums)), "part": sums}
-            )
-
-    parts = diagnostics.select("spec_id", "values").mapInArrow(run, "spec_id long, place long, part double")
+            for k, part in sums(batch):
+                found[k] = found.get(k, 0.0) + part
+        for k, part in found.items():
+            yield pa.RecordBatch.from_pydict({"spec_id": np.full(len(part), k), "place": np.arange(len(part)), "part": part})
+
+    parts = df.mapInArrow(run, "spec_id long, place long, part double")
     out: dict[int, list[float]] = {}
-    # As many rows as the models have terms.
+    # The number of rows depends on the models' terms only.
     for r in parts.groupBy("spec_id", "place").agg(F.sum("part").alias("total")).orderBy("spec_id", "place").collect():
         out.setdefault(r.spec_id, []).append(r.total)
     return {k: np.array(v) for k, v in out.items()}
+
+
+def squared_residual_sums(diagnostics: DataFrame) -> dict[int, np.ndarray]:
+    """Per model: the sums of squared residuals times each centered term, then the sum of their squares."""
+
+    def sums(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        specs, lists = batch.column(0).to_numpy(), batch.column(1)
+        ends = np.cumsum([0, *lists.value_lengths().to_numpy()])
+        flat = lists.flatten().to_numpy(zero_copy_only=False)
+        cuts = [0, *(np.flatnonzero(np.diff(specs)) + 1), len(specs)]
+        for a, b in zip(cuts, cuts[1:]):
+            if a < b:
+                block = flat[ends[a] : ends[b]].reshape(b - a, -1)
+                squares = block[:, -1] ** 2
+                yield int(specs[a]), np.append(squares @ block[:, :-1], squares @ squares)
+
+    return _totals(diagnostics.select("spec_id", "values"), sums)
+
+
+def refit_sums(df: DataFrame, columns: dict[str, Column], samples: Samples, models: dict) -> dict[int, np.ndarray]:
+    """Per model, what a refit without influential rows and robust standard errors need.
+
+    Products of (1, terms, outcome), less their means, over the rows with Cook's distance up to 4 / (n - k - 1); then
+    products of (1, non-aliased terms), less their means, weighted by (residual / (1 - leverage)) squared, over all rows.
+    """
+    blocks = _blocks(columns, samples)
+
+    def sums(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        for k, rows, part in blocks(batch):
+            model = models[k]
+            m = _measures(model, part[:, :-1], part[:, -1])
+            ones = np.ones((len(rows), 1))
+            stays = ~(m["cooks"] * (model.n - model.p) > 4.0)
+            kept = np.hstack([ones, part - model.means])[stays]
+            scaled = np.hstack([ones, m["centered"]]) * np.nan_to_num(m["residual"] / m["rest"])[:, None]
+            yield k, np.concatenate([(kept.T @ kept).ravel(), (scaled.T @ scaled).ravel()])
+
+    return _totals(df.select(*_shared(columns, samples)), sums)
+
+
+def prediction_sums(df: DataFrame, columns: dict[str, Column], samples: Samples, steps: dict[int, tuple]) -> dict[int, np.ndarray]:
+    """Per model: rows, sum and sum of squares of the outcome less ``center``, then each step's squared errors.
+
+    ``steps`` has for each model (center, intercepts, slopes), with one column of slopes for each step.
+    """
+    blocks = _blocks(columns, samples)
+
+    def sums(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        for k, rows, part in blocks(batch):
+            center, intercepts, slopes = steps[k]
+            y = part[:, -1]
+            errors = y[:, None] - intercepts - part[:, :-1] @ slopes
+            yield k, np.array([len(rows), (y - center).sum(), ((y - center) ** 2).sum(), *(errors**2).sum(axis=0)])
+
+    return _totals(df.select(*_shared(columns, samples)), sums)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hierstat.operators import checks, correlate, custom, describe, diagnostics, grouped, model, profile, report, series, validation
 from hierstat.plans.models import model_set
 from hierstat.session import new_dir, table_path
-from hierstat.sources import orders, survey, uploads, workbooks
+from hierstat.sources import orders, stata, survey, uploads, workbooks
 
 
 def _ms(spark: SparkSession, data_dir: str):
@@ -339,6 +339,10 @@ def workbook_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.workbook_profile(_workbooks(spark, data_dir))
 
 
+def read_stata(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stata.read_stata(spark.read.parquet(table_path(data_dir, "upload_stata")))
+
+
 # -- reports -------------------------------------------------------------------
 
 

@@ -103,23 +103,27 @@ def _catalog(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["file_id", "file_name", "sheet_index", "sheet"])
 
 
-def _first_sheet_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = []
-        for rec in pdf.itertuples(index=False):
-            zf = _open(rec.content)
-            if zf is None:
-                continue
-            try:
-                sheets = sheet_list(zf)
-                if not sheets:
+def _cells_of(wanted: str | None):
+    """Task that reads one sheet of each workbook: the one named ``wanted`` if there is one, else the first."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for rec in pdf.itertuples(index=False):
+                zf = _open(rec.content)
+                if zf is None:
                     continue
-                name, part = sheets[0]
-                for row_no, col, text, num in sheet_cells(zf, part):
-                    out.append((rec.file_id, name, row_no, col, text, num))
-            except (KeyError, ElementTree.ParseError, ValueError):
-                continue
-        yield pd.DataFrame(out, columns=["file_id", "sheet", "row_no", "col", "text", "is_number"])
+                try:
+                    sheets = sheet_list(zf)
+                    if not sheets:
+                        continue
+                    name, part = next((s for s in sheets if s[0] == wanted), sheets[0])
+                    # A workbook counts only if all of it can be read.
+                    cells = [(rec.file_id, name, *cell) for cell in sheet_cells(zf, part)]
+                except (KeyError, ElementTree.ParseError, ValueError, zipfile.BadZipFile):
+                    continue
+                yield pd.DataFrame(cells, columns=["file_id", "sheet", "row_no", "col", "text", "is_number"])
+
+    return run
 
 
 def _xlsx(workbooks: DataFrame) -> DataFrame:
@@ -133,10 +137,10 @@ def list_sheets(workbooks: DataFrame) -> DataFrame:
     )
 
 
-def first_sheet(workbooks: DataFrame) -> dict[str, DataFrame]:
-    """Headers and data cells of the first sheet of every .xlsx workbook."""
+def one_sheet(workbooks: DataFrame, sheet: str | None = None) -> dict[str, DataFrame]:
+    """Headers and data cells of one sheet of every .xlsx workbook: the one named ``sheet``, else the first."""
     cells = _xlsx(workbooks).mapInPandas(
-        _first_sheet_cells, "file_id bigint, sheet string, row_no int, col int, text string, is_number boolean"
+        _cells_of(sheet), "file_id bigint, sheet string, row_no int, col int, text string, is_number boolean"
     )
     headers = cells.where(F.col("row_no") == 1).select("file_id", "sheet", F.col("col").alias("position"),
                                                        F.col("text").alias("raw"))
@@ -157,9 +161,9 @@ def first_sheet(workbooks: DataFrame) -> dict[str, DataFrame]:
     return dict(headers=headers, data=data, rows=rows)
 
 
-def read_workbooks(workbooks: DataFrame) -> DataFrame:
-    """First sheet of every workbook as one long table with file, sheet, row and cleaned names."""
-    parts = first_sheet(workbooks)
+def read_workbooks(workbooks: DataFrame, sheet: str | None = None) -> DataFrame:
+    """One sheet of every workbook (see ``one_sheet``) as one long table with file, sheet, row and cleaned names."""
+    parts = one_sheet(workbooks, sheet)
     joined = parts["data"].join(parts["headers"], ["file_id", "position"])
     return joined.select(
         "file_id", "sheet", "row_no", "position", "name", "text",
@@ -169,7 +173,7 @@ def read_workbooks(workbooks: DataFrame) -> DataFrame:
 
 def workbook_profile(workbooks: DataFrame) -> DataFrame:
     """Missing values, distinct values and suggested role of every first-sheet column."""
-    parts = first_sheet(workbooks)
+    parts = one_sheet(workbooks)
     headers, data, rows = parts["headers"], parts["data"], parts["rows"]
     value = F.when(F.col("numeric"), F.col("text").cast("double").cast("string")).otherwise(F.col("text"))
     cells = data.join(headers.select("file_id", "position", "numeric"), ["file_id", "position"]).withColumn("_v", value)

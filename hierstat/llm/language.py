@@ -31,8 +31,9 @@ SHORT_BYTES = 256
 SETTINGS = {
     "strategy": zstandard.STRATEGY_GREEDY, "min_match": 4, "window_log": 18, "hash_log": 17, "chain_log": 17, "write_content_size": False,
 }
-#: Least share of the second smallest size that the smallest must save.
-LEAST_MARGIN = 0.0005
+#: Least share of the second smallest size that the smallest must save. Nearly all texts in a learned language save more;
+#: other languages and random letters fit all dictionaries about equally badly.
+LEAST_MARGIN = 0.03
 
 _LETTER = re.compile(r"[^\W\d_]")
 

@@ -193,6 +193,25 @@ def test_language_of_held_out_texts(spark, odd, none):
     assert {r.lang_pred for r in language.identify(odd, {}).collect()} == {"und"}
 
 
+def test_unlearned_languages_are_rejected(spark, sf01):
+    """The news in other languages and the random letters are made up for this test."""
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    samples = language.learn_languages(docs.where("doc_id % 4 > 0"))
+    rng = np.random.default_rng(7)
+    letters = [" ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), rng.integers(2, 10))) for _ in range(400)) for _ in range(5)]
+    foreign = [
+        "Il governo ha annunciato ieri una nuova legge che riguarda la scuola pubblica e le famiglie. Molti insegnanti hanno "
+        "espresso dubbi sul testo, perché temono che le risorse non siano sufficienti.",
+        "Hallitus ilmoitti eilen uudesta laista, joka koskee julkisia kouluja ja perheitä. Monet opettajat ovat epäilleet "
+        "tekstiä, koska he pelkäävät, etteivät varat riitä.",
+        "Rząd ogłosił wczoraj nową ustawę dotyczącą szkół publicznych i rodzin. Wielu nauczycieli wyraziło wątpliwości co do "
+        "tekstu, ponieważ obawiają się, że środki nie będą wystarczające.",
+    ]
+    assert language.drop_unidentified(table(spark, letters + foreign), samples).count() == 0
+    clean = docs.where("doc_id % 4 = 0 AND n_chars > 200")
+    assert language.drop_unidentified(clean, samples).count() >= 0.98 * clean.count()
+
+
 def test_swapped_groups_score_alike(spark):
     """The toxic word and the sentences are made up; toxic texts mention one group more often than others do."""
     rng = np.random.default_rng(5)

@@ -7,8 +7,9 @@ the template that is aligned at the end is its coverage.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,24 +20,28 @@ from hierstat.llm.common import as_bytes, map_batches, read_table, words
 
 #: Notices by which texts name their licence. Versions are part of a notice.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3.",
-    "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "MIT-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-    "associated documentation files, to deal in the Software without restriction, including without limitation the rights "
-    "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software.",
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
+    "MIT": ["Released under the MIT License."],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
+    "LGPL-3.0": ["This library is licensed under the GNU Lesser General Public License, version 3."],
+    "MPL-2.0": ["This file is subject to the terms of the Mozilla Public License, version 2.0."],
+    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license."],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "MIT-permission": [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+        "associated documentation files, to deal in the Software without restriction, including without limitation the rights "
+        "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software."
+    ],
 }
 #: Least share of a template's words that must be aligned.
 COVERAGE = 0.85
-#: Words of which every notice has one; a text is aligned around these.
-MARKS = frozenset(b"license licensed sublicense".split())
+#: Notices of fewer words than this name one version: their numbers must all be aligned.
+FULL_TEXT = 150
+#: With insertions, a notice may reach over so many times the words of its template, and a few more.
+REACH, SPARE = 3, 8
 
 
 def longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -76,32 +81,77 @@ def align(text: list[bytes], template: list[bytes]) -> list[tuple[int, int]]:
     return sorted(out)
 
 
+class Template:
+    """One wording of a notice."""
+
+    def __init__(self, name: str, text: str):
+        self.name = name
+        self.words = words(text.encode())
+        self.least = math.ceil(COVERAGE * len(self.words))
+        self.distinct = frozenset(self.words)
+        counts = Counter(self.words)
+        self.place = {w: k for k, w in enumerate(self.words) if counts[w] == 1}
+        self.numbers = {k for k, w in enumerate(self.words) if w.isdigit()} if len(self.words) < FULL_TEXT else set()
+
+    def may_be_in(self, found: set[bytes]) -> bool:
+        """False if too many words of the template are missing for any alignment to cover it."""
+        return len(self.distinct - found) <= len(self.words) - self.least
+
+    def around(self, text: list[bytes], k: int, low: int, high: int) -> list[tuple[int, int]]:
+        """Alignment through the word at ``k``, which is unique in the template, within the text from ``low`` to ``high``."""
+        at, size = self.place[text[k]], len(self.words)
+        best: list[tuple[int, int]] = []
+        for reach, spare in ((1, 2), (REACH, SPARE)):
+            first, last = max(low, k - reach * at - spare), min(high, k + reach * (size - at) + spare)
+            if not self.may_be_in({*text[first:last]}):
+                continue
+            before = [(first + a, b) for a, b in align(text[first:k], self.words[:at])]
+            after = [(k + 1 + a, at + 1 + b) for a, b in align(text[k + 1 : last], self.words[at + 1 :])]
+            best = max(best, [*before, (k, at), *after], key=len)
+            if len(best) == size:
+                break
+        return best if len(best) >= self.least and self.numbers <= {b for _, b in best} else []
+
+    def find(self, text: list[bytes], places: dict[bytes, list[int]]) -> list[tuple[int, int, int]]:
+        """Number of aligned words, first and last word of each notice in this wording.
+
+        A notice lacks so few words that one of the rarest, taken in a number one above that, must be in it.
+        """
+        found: list[tuple[int, int, int]] = []
+        for word in sorted(self.place, key=lambda w: len(places.get(w, ())))[: len(self.words) - self.least + 1]:
+            here = places.get(word, [])
+            for before, k, after in zip([-1, *here], here, [*here[1:], len(text)]):
+                if any(first <= k <= last for _, first, last in found):
+                    continue
+                if aligned := self.around(text, k, before + 1, after):
+                    found.append((len(aligned), aligned[0][0], aligned[-1][0]))
+        return found
+
+
 class Templates:
-    """Templates as words, and the reach of text around a mark that can hold each."""
+    """All wordings of the known licences."""
 
-    def __init__(self, templates: dict[str, str]):
-        self.words = {name: words(text.encode()) for name, text in templates.items()}
+    def __init__(self, templates: dict[str, list[str]]):
+        self.all = [Template(name, text) for name, texts in templates.items() for text in texts]
 
     def scan(self, text: list[bytes]) -> list[tuple[str, float, int, int]]:
         """Name, coverage, first and last word of each notice; of notices that overlap the one with most aligned words stays."""
-        if MARKS.isdisjoint(text):
+        present = set(text)
+        likely = [t for t in self.all if t.least <= len(text) and t.may_be_in(present)]
+        if not likely:
             return []
-        found = []
-        for mark in (k for k, w in enumerate(text) if w in MARKS):
-            for name, template in self.words.items():
-                for place in (k for k, w in enumerate(template) if w == text[mark]):
-                    first = max(0, mark - place - 2)
-                    aligned = align(text[first : mark + len(template) - place + 2], template)
-                    if len(aligned) >= COVERAGE * len(template):
-                        found.append((-len(aligned), -len(aligned) / len(template), first + aligned[0][0], first + aligned[-1][0], name))
+        places: dict[bytes, list[int]] = defaultdict(list)
+        for k, word in enumerate(text):
+            places[word].append(k)
+        found = [(-n, -n / len(t.words), last - first, first, last, t.name) for t in likely for n, first, last in t.find(text, places)]
         kept: list[tuple[str, float, int, int]] = []
-        for _, coverage, first, last, name in sorted(found):
+        for _, coverage, _, first, last, name in sorted(found):
             if all(last < other[2] or first > other[3] for other in kept):
                 kept.append((name, -coverage, first, last))
         return sorted(kept, key=lambda x: x[2])
 
 
-def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id`` and ``notices``, an array of ``license, coverage, first, last`` in text order.
 
     Positions count words. Null texts, and texts without a notice, have an empty array; repeated notices are listed each.

@@ -258,6 +258,14 @@ def test_licences(odd):
     assert all(r.notices == [] for r in licenses.find_licenses(odd).collect())
 
 
+def test_licence_notices_with_inserted_words():
+    scan = lambda text: [x[0] for x in licenses.Templates(licenses.TEMPLATES).scan(licenses.words(text.encode()))]
+    notice = "This work, including all figures and tables, is licensed under the GNU General Public License, version 3."
+    assert scan(notice) == ["GPL-3.0"]
+    assert scan(f"{notice} {notice} Section 2 follows.") == ["GPL-3.0", "GPL-3.0"]
+    assert scan(notice.replace("3", "4")) == []
+
+
 def test_only_values_of_one_owner_are_live(spark, odd):
     """The credentials are made up for this test."""
     shared, own = "AKIA" + "B7" * 8, "x9Kq2mVb81Zt"

@@ -8,6 +8,7 @@ the template that is aligned at the end is its coverage.
 from __future__ import annotations
 
 import math
+import pkgutil
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -18,28 +19,101 @@ from pyspark.sql import functions as F
 
 from hierstat.llm.common import as_bytes, map_batches, read_table, words
 
-#: Notices by which texts name their licence. Versions are part of a notice.
+_MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the "
+    "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"
+)
+_MIT_REST = (
+    ", and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above "
+    "copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. THE "
+    "SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE "
+    "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR "
+    "COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR "
+    "OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
+    "list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_NAMES = (
+    " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission."
+)
+_ISC = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+    "provided that the above copyright notice and this permission notice appear in all copies."
+)
+_APACHE_HEADER = (
+    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the "
+    "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
+)
+_MPL_HEADER = (
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+    "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+)
+
+
+def _gnu(kind: str, version: str) -> list[str]:
+    """Notices of one of the GNU licences: one sentence, and the header of source files for this version only or later ones."""
+    name = f"GNU {kind}General Public License"
+    head = f"is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software Foundation"
+    return [
+        f"licensed under the {name}, version {version}.", f"licensed under the {name} v{version}.",
+        f"under the terms of the {name}, version {version}.",
+        f"{head}, either version {version} of the License, or (at your option) any later version.", f"{head}, version {version}.",
+    ]
+
+
+def _creative_commons(kind: str, name: str) -> list[str]:
+    return [f"Licensed under CC {kind} 4.0.", f"licensed under a Creative Commons {name} 4.0 International License."]
+
+
+#: Wordings by which texts name or contain their licence. Versions are part of a notice.
 TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "MIT": ["Released under the MIT License."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "LGPL-3.0": ["This library is licensed under the GNU Lesser General Public License, version 3."],
-    "MPL-2.0": ["This file is subject to the terms of the Mozilla Public License, version 2.0."],
-    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "MIT-permission": [
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files, to deal in the Software without restriction, including without limitation the rights "
-        "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software."
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Released under the Apache License 2.0.", _APACHE_HEADER],
+    "MIT": [
+        "Released under the MIT License.", "Licensed under the MIT License.", "Distributed under the MIT License.",
+        "Available under the MIT License.", _MIT_GRANT, _MIT_GRANT + _MIT_REST,
+    ],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", *_gnu("", "3")],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", *_gnu("", "2")],
+    "LGPL-3.0": ["This library is licensed under the GNU Lesser General Public License, version 3.", *_gnu("Lesser ", "3")],
+    "LGPL-2.1": _gnu("Lesser ", "2.1"),
+    "AGPL-3.0": _gnu("Affero ", "3"),
+    "MPL-2.0": [
+        "This file is subject to the terms of the Mozilla Public License, version 2.0.",
+        "Licensed under the Mozilla Public License, version 2.0.", _MPL_HEADER,
+    ],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", _BSD_CONDITIONS],
+    "BSD-3-Clause": [
+        "Use of this source code is governed by a BSD-style license.", "Licensed under the BSD 3-Clause License.",
+        _BSD_CONDITIONS + _BSD_NAMES,
     ],
+    "ISC": ["Licensed under the ISC License.", _ISC],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "CC0-1.0": ["Licensed under CC0 1.0.", "dedicated to the public domain under CC0 1.0 Universal."],
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 }
+for _name in TEMPLATES:
+    TEMPLATES[_name].append(f"SPDX-License-Identifier: {_name}")
+for _name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"):
+    TEMPLATES[_name] += [f"SPDX-License-Identifier: {_name}-only", f"SPDX-License-Identifier: {_name}-or-later"]
+for _name in ("Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"):
+    TEMPLATES[_name].append(pkgutil.get_data("hierstat.llm", f"notices/{_name}.txt").decode())
 #: Least share of a template's words that must be aligned.
 COVERAGE = 0.85
 #: Notices of fewer words than this name one version: their numbers must all be aligned.
 FULL_TEXT = 150
+#: Rare words through which a full text is aligned: one that the notice really holds is enough.
+SEEDS = 12
 #: With insertions, a notice may reach over so many times the words of its template, and a few more.
 REACH, SPARE = 3, 8
 
@@ -88,14 +162,15 @@ class Template:
         self.name = name
         self.words = words(text.encode())
         self.least = math.ceil(COVERAGE * len(self.words))
-        self.distinct = frozenset(self.words)
-        counts = Counter(self.words)
+        self.counts = counts = Counter(self.words)
+        self.distinct = frozenset(counts)
         self.place = {w: k for k, w in enumerate(self.words) if counts[w] == 1}
-        self.numbers = {k for k, w in enumerate(self.words) if w.isdigit()} if len(self.words) < FULL_TEXT else set()
+        self.numbers = {k for k, w in enumerate(self.words) if any(48 <= c <= 57 for c in w)} if len(self.words) < FULL_TEXT else set()
 
     def may_be_in(self, found: set[bytes]) -> bool:
         """False if too many words of the template are missing for any alignment to cover it."""
-        return len(self.distinct - found) <= len(self.words) - self.least
+        missing, most = self.distinct - found, len(self.words) - self.least
+        return len(missing) <= most and sum(self.counts[w] for w in missing) <= most
 
     def around(self, text: list[bytes], k: int, low: int, high: int) -> list[tuple[int, int]]:
         """Alignment through the word at ``k``, which is unique in the template, within the text from ``low`` to ``high``."""
@@ -115,10 +190,14 @@ class Template:
     def find(self, text: list[bytes], places: dict[bytes, list[int]]) -> list[tuple[int, int, int]]:
         """Number of aligned words, first and last word of each notice in this wording.
 
-        A notice lacks so few words that one of the rarest, taken in a number one above that, must be in it.
+        A short notice lacks so few words that one of the rarest, taken in a number one above that, must be in it. Full texts
+        have hundreds of words that occur once; they are aligned through ``SEEDS`` of those that the text has.
         """
         found: list[tuple[int, int, int]] = []
-        for word in sorted(self.place, key=lambda w: len(places.get(w, ())))[: len(self.words) - self.least + 1]:
+        rarest = sorted(self.place, key=lambda w: len(places.get(w, ())))[: len(self.words) - self.least + 1]
+        if len(self.words) >= FULL_TEXT:
+            rarest = sorted((w for w in self.place if w in places), key=lambda w: len(places[w]))[:SEEDS]
+        for word in rarest:
             here = places.get(word, [])
             for before, k, after in zip([-1, *here], here, [*here[1:], len(text)]):
                 if any(first <= k <= last for _, first, last in found):

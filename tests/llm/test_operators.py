@@ -266,6 +266,25 @@ def test_licence_notices_with_inserted_words():
     assert scan(notice.replace("3", "4")) == []
 
 
+@pytest.mark.parametrize("name, text", [
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+     "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+     "License as published by the Free Software Foundation; version 2."),
+    ("MIT", "Licensed under the MIT License"),
+    ("MIT", "// SPDX-License-Identifier: MIT"),
+    ("LGPL-2.1", "# SPDX-License-Identifier: LGPL-2.1-or-later"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
+    ("BSD-2-Clause", licenses._BSD_CONDITIONS),
+    ("BSD-3-Clause", licenses._BSD_CONDITIONS + " 3. " + licenses._BSD_NAMES.replace("copyright holder", "University")),
+    *((name, licenses.TEMPLATES[name][-1]) for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0")),
+])
+def test_common_licence_wordings(name, text):
+    found = licenses.Templates(licenses.TEMPLATES).scan(licenses.words(f"Some words before. {text} Some words after.".encode()))
+    assert [x[0] for x in found] == [name]
+
+
 def test_only_values_of_one_owner_are_live(spark, odd):
     """The credentials are made up for this test."""
     shared, own = "AKIA" + "B7" * 8, "x9Kq2mVb81Zt"

@@ -1,8 +1,9 @@
 """Secret scan with corpus-wide ownership.
 
 Patterns find candidates in each text. Whether one is a live credential shows only in the whole corpus: an example from
-some manual is copied by many owners, a live key stays with one. So the hashes of all candidates are counted by owner and
-repository, and the values that few owners have and that look random are marked as live.
+some manual is pasted into texts of many owners, a live key stays with one. So the hashes of all candidates are counted by
+owner and text, and the values that look random and whose texts one owner has all are marked as live. Mirrored copies of a
+text are one text: they say nothing about who uses the value.
 """
 
 from __future__ import annotations
@@ -19,8 +20,6 @@ from pyspark.sql import functions as F
 
 from hierstat.llm.common import map_batches, read_table, written
 
-#: A value of more owners than this is a copied example.
-MOST_OWNERS = 1
 #: Least information in a character of a live value, in bits, by its own letter frequencies.
 LEAST_ENTROPY = 2.5
 #: Kinds in the order in which spans with one start are listed.
@@ -47,41 +46,46 @@ def looks_random(value: str) -> bool:
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source") -> DataFrame:
-    """Written rows ``doc_id, owner, row_id, found``: the candidates of every text with a hash of their values."""
+    """Written rows ``doc_id, owner, text_hash, row_id, found``: the candidates of every text with a hash of their values.
+
+    Texts without candidates have no ``text_hash``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()), ("at", pa.int32()), ("to", pa.int32()), ("value", pa.string()), ("random", pa.bool_())]))
         for batch in batches:
+            texts = batch.column(2).to_pylist()
             rows = [
                 [dict(start=start, kind=k, end=end, at=at, to=at + len(v), value=hashlib.sha256(v.encode()).hexdigest(), random=looks_random(v))
                  for k, start, end, v, at in candidates(text or "")]
-                for text in batch.column(2).to_pylist()
+                for text in texts
             ]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(rows, kind)], ["doc_id", "owner", "found"])
+            hashes = pa.array([hashlib.sha256(t.encode()).hexdigest() if found else None for t, found in zip(texts, rows)], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], hashes, pa.array(rows, kind)], ["doc_id", "owner", "text_hash", "found"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(owner_col).alias("owner"), F.col(text_col).alias("text"))
     kinds = ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in ("doc_id", "owner"))
-    found = map_batches(rows, run, f"{kinds}, found array<struct<start int, kind int, end int, at int, to int, value string, random boolean>>")
+    found = map_batches(rows, run, f"{kinds}, text_hash string, found array<struct<start int, kind int, end int, at int, to int, value string, random boolean>>")
     return written(found.withColumn("row_id", F.monotonically_increasing_id()), "candidates")
 
 
 def ownership(found: DataFrame) -> DataFrame:
-    """For each candidate value, how many ``owners`` and ``repositories`` (documents) have it, and whether it looks ``live``.
+    """For each candidate value, how many ``owners`` and different ``texts`` have it, and whether it looks ``live``.
 
-    A value without a known owner counts as one owner's.
+    A live value has an owner with all of its texts, whoever else mirrors them. Unknown owners count as one owner.
     """
-    each = found.select("owner", "row_id", F.explode("found").alias("x")).groupBy("x.value", "owner").agg(
-        F.count_distinct("row_id").alias("repositories"), F.first("x.random").alias("random")
-    )
-    values = each.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"), F.first("random").alias("random"))
-    return values.select("value", "owners", "repositories", (F.col("random") & (F.col("owners") <= MOST_OWNERS)).alias("live"))
+    each = found.select("owner", "text_hash", F.explode("found").alias("x")).select("x.value", "x.random", "owner", "text_hash").distinct()
+    texts = each.select("value", "text_hash").distinct().groupBy("value").agg(F.count("*").alias("texts"))
+    held = each.groupBy("value", "owner").agg(F.count("*").alias("held"), F.first("random").alias("random"))
+    values = held.groupBy("value").agg(F.count("*").alias("owners"), F.max("held").alias("held"), F.first("random").alias("random"))
+    return values.join(texts, "value").select("value", "owners", "texts", (F.col("random") & (F.col("held") == F.col("texts"))).alias("live"))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source") -> DataFrame:
     """One row per document: ``doc_id`` and ``spans``, an array of ``start, kind, end``, sorted.
 
     Kinds are numbered as in ``KINDS``; a live value has a span of its own beside the match that holds it. Positions count
-    characters, the end is exclusive. Null texts have no spans; repeated rows are repositories of their own.
+    characters, the end is exclusive. Null texts have no spans; repeated rows count as one text.
     """
     found = find_candidates(docs, id_col, text_col, owner_col)
     live = ownership(found).where("live").select("value")

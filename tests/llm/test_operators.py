@@ -294,6 +294,14 @@ def test_only_values_of_one_owner_are_live(spark, odd):
     assert secrets.find_secrets(odd).count() == odd.count()
 
 
+def test_mirrored_texts_keep_their_live_values(spark):
+    """The credentials are made up for this test."""
+    live, example = "x9Kq2mVb81Zt", "Qw7Lp3Xz5Rt9"
+    rows = [(1, f"token={live}", "b"), (2, f"token={live}", "a"), (3, f"my token={live}", "b"), (4, f"token={example}", "a"), (5, f"see token={example}", "b")]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: sum(s.kind == 3 for s in r.spans) for r in found} == {1: 1, 2: 1, 3: 1, 4: 0, 5: 0}
+
+
 def test_pipeline_stages_take_odd_tables(spark, odd, none, data_root):
     corpus = pytest.importorskip("corpus_pipeline")
     folder = os.path.join(data_root, "sf0.001")

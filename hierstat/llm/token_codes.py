@@ -7,7 +7,9 @@ every 512th position, so any one token is read with a look at a few bytes and no
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -15,6 +17,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,12 +30,27 @@ END_ID = 1
 #: Positions between two entries of a rank directory.
 RANK_STEP = 512
 #: Words whose ids a worker remembers before it starts afresh.
-CACHE_WORDS = 800_000
+CACHE_WORDS = 1_000_000
+#: Texts that are encoded together.
+CHUNK = 2048
 
 #: The visible characters by which byte-level tokenizers write bytes that have none of their own, in order from U+0100.
 _HIDDEN = [*range(33), *range(127, 161), 173]
 BYTE_SIGNS = {byte: 256 + k for k, byte in enumerate(_HIDDEN)}
 
+#: Tokenizer settings under which words can be encoded one by one.
+SPLITS_WORDS = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"},
+    ]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "behavior": "Removed", "invert": True,
+         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ]},
+}
+_NONE = np.zeros(0, np.uint32)
+
 Level = tuple[bytes, bytes, bytes]
 
 
@@ -74,10 +92,11 @@ def token_at(levels: list[Level], position: int) -> int:
 
 
 class WordIds:
-    """Ids of whole texts by a tokenizer whose tokens never hold white space, so that words can be encoded one by one.
+    """Ids of whole texts by a byte-pair tokenizer.
 
-    It also splits between a letter or digit and most punctuation and ignores case, so "Word", "word," and "word." share
-    the work done for "word".
+    With settings as in ``SPLITS_WORDS`` no token holds white space, letters and digits are split from most punctuation, and
+    ASCII letters lose their case. Texts are then cut into words, and each different word is encoded once. With any other
+    settings, and where a text may name special tokens, the library encodes the text as it is.
     """
 
     def __init__(self, tokenizer: bytes):
@@ -85,40 +104,47 @@ class WordIds:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer.decode())
+        settings = json.loads(tokenizer)
+        self.by_word = all(settings.get(key) == value for key, value in SPLITS_WORDS.items())
+        self.special = [re.escape(x["content"].encode()) for x in settings["added_tokens"]]
         self.words: dict[bytes, bytes] = {}
-        self.parts: dict[bytes, bytes] = {b"": b""}
 
     def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
-        found = [text.split() if text else [] for text in texts]
+        """The ids of each text; null has none."""
+        named = re.compile(b"|".join(self.special), re.IGNORECASE).search if self.special else lambda text: None
+        whole = [k for k, text in enumerate(texts) if text and (not self.by_word or named(text))]
+        found = self._by_word([None if not text or k in {*whole} else text for k, text in enumerate(texts)]) if self.by_word else [_NONE] * len(texts)
+        for k, coded in zip(whole, self.tokenizer.encode_batch_fast([texts[k].decode() for k in whole], add_special_tokens=False)):
+            found[k] = np.array(coded.ids, np.uint32)
+        return found
+
+    def _by_word(self, texts: list[bytes | None]) -> list[np.ndarray]:
+        plain = pc.ascii_lower(pa.array(texts, pa.large_binary()).cast(pa.large_string()).fill_null(""))
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(plain, r"([a-z0-9])([.,;:!?*#$%&|]+)", r"\1 \2"))
+        coded = words.flatten().dictionary_encode()
+        different = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
         if len(self.words) > CACHE_WORDS:
             self.words.clear()
-        if len(self.parts) > CACHE_WORDS:
-            self.parts = {b"": b""}
-        new = {word: self._split(word) for word in set().union(*found).difference(self.words)}
-        if parts := [*{part for pair in new.values() for part in pair}.difference(self.parts)]:
-            self._learn(parts)
-        self.words.update((word, self.parts[head] + self.parts[tail]) for word, (head, tail) in new.items())
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, x)), np.uint32) for x in found]
-
-    def _learn(self, parts: list[bytes]) -> None:
-        """Encode new parts; lower-case letters alone need nothing but the tokenizer's merges."""
+        self._learn([word for word in different if word not in self.words])
+        ids = [self.words[word] for word in different]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        every, starts, at = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(sizes) - sizes, coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[at])])
+        tokens = every[np.arange(ends[-1]) + np.repeat(starts[at] - ends[:-1], sizes[at])]
+        return np.split(tokens, ends[words.offsets.to_numpy()[1:-1] - words.offsets[0].as_py()]) if texts else []
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words; lower-case letters alone need nothing but the tokenizer's merges."""
         merges, others = self.tokenizer.model.tokenize, []
-        for part in parts:
-            if part.isalpha():
-                self.parts[part] = array("I", [x.id for x in merges(part.decode())]).tobytes()
-            elif (text := part.decode()).isalpha() and text.islower() and is_normalized("NFC", text):
-                self.parts[part] = array("I", [x.id for x in merges(part.decode("latin-1").translate(BYTE_SIGNS))]).tobytes()
+        for word in words:
+            if word.isalpha():
+                self.words[word] = array("I", [x.id for x in merges(word.decode())]).tobytes()
+            elif (text := word.decode()).isalpha() and text.islower() and is_normalized("NFC", text):
+                self.words[word] = array("I", [x.id for x in merges(word.decode("latin-1").translate(BYTE_SIGNS))]).tobytes()
             else:
-                others.append(part)
-        coded = self.tokenizer.encode_batch_fast([part.decode() for part in others], add_special_tokens=False)
-        self.parts.update(zip(others, (array("I", x.ids).tobytes() for x in coded)))
-
-    @staticmethod
-    def _split(word: bytes) -> tuple[bytes, bytes]:
-        if b"<|" in word:  # special tokens are matched as they are written
-            return word, b""
-        head = word.rstrip(b".,;:!?*#$%&|")
-        return (head.lower(), word[len(head) :]) if head[-1:].isalnum() else (word.lower(), b"")
+                others.append(word)
+        coded = self.tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)
+        self.words.update(zip(others, (array("I", x.ids).tobytes() for x in coded)))
 
 
 _encoders: dict[int, WordIds] = {}
@@ -143,8 +169,8 @@ def write_tokens(docs: DataFrame, tokenizer: bytes, end_id: int = END_ID, id_col
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, file, total = encoder_of(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part, starts, counts, coded = batch.slice(at, 512), [], [], []
+            for at in range(0, batch.num_rows, CHUNK):
+                part, starts, counts, coded = batch.slice(at, CHUNK), [], [], []
                 for ids in encoder.encode(as_bytes(part.column(1))):
                     starts.append(total)
                     counts.append(len(ids) + 1)
@@ -181,6 +207,25 @@ def read_tokens(files: DataFrame) -> DataFrame:
     return map_batches(placed, run, f"doc_id {kind}, start long, n_tokens long, ids_crc32 long")
 
 
+def tokens_at(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Single tokens of written files: the rows of ``wanted(doc_id, position)`` with ``token``, read through the directories.
+
+    Positions start at 0 and include the end id; ``token`` is null beyond the document. Ids without a document give no rows.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                token_at([tuple(x.values()) for x in levels], at) if at is not None and 0 <= at < size else None
+                for at, size, levels in zip(*(c.to_pylist() for c in batch.columns[1:]))
+            ]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.int64())], ["doc_id", "position", "token"])
+
+    kind = files.schema["doc_id"].dataType.simpleString()
+    rows = wanted.select("doc_id", F.col("position").cast("long").alias("position")).join(files.select("doc_id", "n_tokens", "levels"), "doc_id")
+    return map_batches(rows, run, f"doc_id {kind}, position long, token long")
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token files of all documents and report from them where each document lies."""
     return read_tokens(write_tokens(read_table(spark, data_dir, "documents"), read_model(None, TOKENIZER)))

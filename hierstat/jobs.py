@@ -9,8 +9,11 @@ notebook calls; the operators themselves take DataFrames and model sets.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hierstat.operators import checks, correlate, custom, describe, diagnostics, grouped, model, profile, report, series, validation
+from hierstat.operators import (
+    checks, compare, correlate, custom, describe, diagnostics, grouped, model, profile, report, scoring, series, upload_fits, validation,
+)
 from hierstat.plans.models import model_set
 from hierstat.session import new_dir, table_path
 from hierstat.sources import orders, stata, survey, uploads, workbooks
@@ -287,8 +290,55 @@ def order_revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return custom.fit_blocks(orders.order_table(*tables), "revenue", ORDER_BLOCKS)
 
 
+def within_person_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does a person's satisfaction move with their own working conditions?"""
+    return compare.within_person_fit(_ms(spark, data_dir), CORE_SPEC, "respondent_id")
+
+
+def differential_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does the test battery predict job ratings alike for women and men, and for internal and external applicants?"""
+    return compare.differential_prediction(_ms(spark, data_dir), BATTERY_SPEC, ("female", "external_hire"))
+
+
+def unit_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which units, with all units below them, are more or less satisfied than their working conditions predict?"""
+    return compare.unit_benchmark(_ms(spark, data_dir), CORE_SPEC, spark.read.parquet(table_path(data_dir, "org_units")))
+
+
+def block_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much does each block of predictors explain, whatever the order of entry?"""
+    return compare.block_importance(_ms(spark, data_dir))
+
+
 # -- uploads -------------------------------------------------------------------
 
+#: Columns of team surveys, their types, and what the headers of uploaded files have in common.
+TEAM_SURVEY = [
+    ("respondent", "string", "resp"), ("job_satisfaction", "double", "sat"), ("workload", "double", "work"), ("autonomy", "double", "autonomy"),
+    ("supervisor_support", "double", "support"), ("tenure_years", "double", "tenure"), ("age", "double", "^age"), ("gender", "string", "gender"),
+    ("department", "string", "dep"),
+]
+#: Blocks of the satisfaction model by the names of numeric columns.
+UPLOAD_BLOCKS = [("Demographics", "tenure|^age"), ("Job demands", "work|autonomy"), ("Support", "support")]
+
+
+def upload_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the satisfaction model to every uploaded file by itself; coefficients and lost rows are written too."""
+    return upload_fits.fit_uploads(_lines(spark, data_dir), "sat", UPLOAD_BLOCKS, out_dir or new_dir(spark, "upload_regression"))
+
+
+def merge_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All current team surveys in one table; cells that don't fit its types are written beside it."""
+    return uploads.merge_uploads(_lines(spark, data_dir), TEAM_SURVEY, out_dir or new_dir(spark, "merged_uploads"))
+
+
+def score_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the company's satisfaction model and apply it to every row of the uploaded team surveys."""
+    path = f"{out_dir or new_dir(spark, 'saved_models')}/satisfaction"
+    scoring.save_model(_ms(spark, data_dir), CORE_SPEC, path)
+    surveys = merge_uploads(spark, data_dir).withColumn("observed", F.col("job_satisfaction"))
+    return scoring.score(surveys, scoring.load_model(spark, path), ["file_id", "line_no", "observed"])
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "upload_lines"))
@@ -300,9 +350,7 @@ def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_upload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse all uploads, write typed cells and quarantined lines, return the per-file report."""
-    out = out_dir or new_dir(spark, "uploads")
-    uploads.import_upload(_lines(spark, data_dir), out)
-    return uploads.import_upload(_lines(spark, data_dir))
+    return uploads.import_upload(_lines(spark, data_dir), out_dir or new_dir(spark, "uploads"))
 
 
 def clean_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,8 +361,12 @@ def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.read_csv(_lines(spark, data_dir))
 
 
-def profile_upload(spark: SparkSession, data_dir: str) -> DataFrame:
-    return uploads.profile_upload(_lines(spark, data_dir))
+def profile_upload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Profile every column of every accepted upload, write the profile table and return it."""
+    path = f"{out_dir or new_dir(spark, 'uploads')}/profile"
+    found = uploads.profile_upload(_lines(spark, data_dir))
+    found.write.mode("overwrite").parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
 
 
 def replace_on_reupload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -40,15 +40,13 @@ def _terms_of(sums: int) -> int:
     return int((np.sqrt(9 + 8 * sums) - 3) / 2 + 0.5)
 
 
-def _partial_sums(cols: list[str], shift: np.ndarray, split: Callable, schema: pa.Schema):
-    """Task that adds up values and products of every group which ``split`` finds in a batch."""
+def _partial_sums(blocks: Callable, schema: pa.Schema):
+    """Task that adds up values and products of every group; ``blocks`` finds (key, values) in a batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict = {}
         for batch in batches:
-            x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype("float64") for c in cols]) - shift
-            for key, rows, picked in split(batch):
-                part = x[rows][:, picked]
+            for key, part in blocks(batch):
                 n, total, products = found.get(key, (0, 0.0, 0.0))
                 found[key] = n + len(part), total + part.sum(axis=0), products + part.T @ part
         for key, (n, total, products) in found.items():
@@ -81,9 +79,18 @@ def _centered(key: str, shift_of: Callable):
 
 
 def _moments(df: DataFrame, key: T.StructField, cols: list[str], split: Callable, shift_of: Callable, shift: np.ndarray) -> DataFrame:
+    def blocks(batch: pa.RecordBatch) -> Iterator[tuple[object, np.ndarray]]:
+        x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype("float64") for c in cols]) - shift
+        for value, rows, picked in split(batch):
+            yield value, x[rows][:, picked]
+
+    return _summed_blocks(df, key, blocks, shift_of)
+
+
+def _summed_blocks(df: DataFrame, key: T.StructField, blocks: Callable, shift_of: Callable) -> DataFrame:
     sums = T.StructType([key, T.StructField("_idx", T.IntegerType()), T.StructField("_val", T.DoubleType()),
                          T.StructField("_n", T.LongType())])
-    partial = df.mapInArrow(_partial_sums(cols, shift, split, to_arrow_schema(sums)), sums)
+    partial = df.mapInArrow(_partial_sums(blocks, to_arrow_schema(sums)), sums)
     summed = partial.groupBy(key.name, "_idx").agg(F.sum("_val").alias("_val"), F.sum("_n").alias("_n"))
     # One row per group holds its m + m (m + 1) / 2 sums.
     packed = summed.groupBy(key.name).agg(
@@ -99,6 +106,33 @@ def _column_means(df: DataFrame, cols: list[str]) -> np.ndarray:
     return np.array([0.0 if v is None or v != v else v for v in row])
 
 
+def _groups(column: pa.Array) -> Iterator[tuple[object, np.ndarray]]:
+    """Each value of a column with the places where it stands."""
+    coded = column.dictionary_encode(null_encoding="encode")
+    codes, values = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+    order = np.argsort(codes, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(codes[order])) + 1):
+        if len(rows):
+            yield values[codes[rows[0]]], rows
+
+
+def listed_moments(df: DataFrame, key: str) -> DataFrame:
+    """Moments of groups whose models have columns of their own: one row per value of ``key``, as ``grouped_moments`` gives.
+
+    ``df`` has ``key`` and ``values``, a list that is equally long, and in the same order, in all rows of a group. Values
+    should be relative to something near their means.
+    """
+
+    def blocks(batch: pa.RecordBatch) -> Iterator[tuple[object, np.ndarray]]:
+        lists = batch.column("values")
+        ends, flat = np.cumsum([0, *lists.value_lengths().to_numpy()]), lists.flatten().to_numpy(zero_copy_only=False)
+        for value, rows in _groups(batch.column(key)):
+            width = ends[rows[0] + 1] - ends[rows[0]]
+            yield value, flat[ends[rows][:, None] + np.arange(width)]
+
+    return _summed_blocks(df.select(key, "values"), T.StructField(key, df.schema[key].dataType), blocks, lambda value: 0.0)
+
+
 def grouped_moments(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     """One row per value of ``key``: ``n``, ``means`` and ``covs`` (upper triangle) of its rows of ``cols``.
 
@@ -110,12 +144,8 @@ def grouped_moments(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     everything = np.arange(len(cols))
 
     def split(batch: pa.RecordBatch):
-        coded = batch.column(key).dictionary_encode(null_encoding="encode")
-        codes, values = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-        order = np.argsort(codes, kind="stable")
-        for rows in np.split(order, np.flatnonzero(np.diff(codes[order])) + 1):
-            if len(rows):
-                yield values[codes[rows[0]]], rows, everything
+        for value, rows in _groups(batch.column(key)):
+            yield value, rows, everything
 
     field = T.StructField(key, df.schema[key].dataType)
     return _moments(df.select(key, *cols), field, cols, split, lambda value: shift, shift)

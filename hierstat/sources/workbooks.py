@@ -1,8 +1,8 @@
 """Uploaded spreadsheet workbooks (Office Open XML), stored as bytes per row.
 
 A workbook is a zip of XML parts. Each task decodes its workbooks with
-``zipfile`` and ``xml.etree`` inside ``mapInPandas`` and emits one row per
-cell, so many workbooks read in parallel into one long table. Column types,
+``zipfile`` and ``xml.etree`` inside ``mapInPandas``, row by row, and emits one
+row per cell, so many workbooks read in parallel into one long table. Column types,
 header names and profiles are then ordinary Spark aggregations.
 """
 
@@ -11,7 +11,9 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
+from itertools import batched
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -22,6 +24,13 @@ from hierstat.functions.names import with_unique_names
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+_MAIN = f"{{{_NS['m']}}}"
+#: What reading a damaged or unusual workbook may raise.
+_UNREADABLE = (
+    KeyError, IndexError, ValueError, TypeError, EOFError, NotImplementedError, RuntimeError, ElementTree.ParseError, zipfile.BadZipFile, zlib.error,
+)
+#: Cells that a task holds before it passes them on.
+_CELLS = 50_000
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
 
 
@@ -47,37 +56,46 @@ def sheet_list(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
     return out
 
 
-def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in zf.namelist():
-        return []
-    root = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.iterfind("m:si", _NS)]
-
-
-def sheet_cells(zf: zipfile.ZipFile, part: str):
-    """(row_no, column index, text, is_number) for every cell of a sheet part."""
-    shared = _shared_strings(zf)
-    root = ElementTree.fromstring(zf.read(part))
-    for row in root.iterfind("m:sheetData/m:row", _NS):
-        row_no = int(row.get("r"))
-        for i, c in enumerate(row.iterfind("m:c", _NS), start=1):
-            ref = c.get("r")
-            m = _CELL_REF.match(ref or "")
-            col = _column_index(m.group(1)) if m else i
+def _elements(zf: zipfile.ZipFile, part: str, holder: str, item: str) -> Iterator[ElementTree.Element]:
+    """The ``item`` elements directly in ``holder``, read one after the other, so that a large part never is in memory."""
+    depth, held = 0, None
+    with zf.open(part) as stream:
+        for event, element in ElementTree.iterparse(stream, events=("start", "end")):
+            if element.tag == f"{_MAIN}{holder}":
+                held = element if event == "start" else None
+            elif held is not None and element.tag == f"{_MAIN}{item}":
+                depth += 1 if event == "start" else -1
+                if depth == 0:
+                    yield element
+                    held.clear()
+
+
+def _text(element: ElementTree.Element) -> str:
+    return "".join(t.text or "" for t in element.iter(f"{_MAIN}t"))
+
+
+def sheet_cells(zf: zipfile.ZipFile, part: str) -> Iterator[tuple[int, int, str, bool]]:
+    """(row_no, column index, text, is_number) for every cell of a sheet part; rows without a number follow the one before."""
+    strings = "xl/sharedStrings.xml"
+    shared = [_text(si) for si in _elements(zf, strings, "sst", "si")] if strings in zf.namelist() else []
+    row_no = 0
+    for row in _elements(zf, part, "sheetData", "row"):
+        row_no = int(row.get("r") or row_no + 1)
+        col = 0
+        for c in row.iterfind("m:c", _NS):
+            m = _CELL_REF.match(c.get("r") or "")
+            col = _column_index(m.group(1)) if m else col + 1
             kind = c.get("t", "n")
             if kind == "inlineStr":
-                text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-                yield row_no, col, text, False
+                yield row_no, col, _text(c), False
             else:
                 v = c.find("m:v", _NS)
                 if v is None:
                     continue
                 if kind == "s":
                     yield row_no, col, shared[int(v.text)], False
-                elif kind in ("str", "b", "e"):
-                    yield row_no, col, v.text or "", False
                 else:
-                    yield row_no, col, v.text or "", True
+                    yield row_no, col, v.text or "", kind not in ("str", "b", "e")
 
 
 def _open(content) -> zipfile.ZipFile | None:
@@ -96,7 +114,7 @@ def _catalog(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             try:
                 sheets = sheet_list(zf)
-            except (KeyError, ElementTree.ParseError):
+            except _UNREADABLE:
                 continue
             for i, (name, _) in enumerate(sheets, start=1):
                 out.append((rec.file_id, rec.file_name, i, name))
@@ -117,11 +135,13 @@ def _cells_of(wanted: str | None):
                     if not sheets:
                         continue
                     name, part = next((s for s in sheets if s[0] == wanted), sheets[0])
-                    # A workbook counts only if all of it can be read.
-                    cells = [(rec.file_id, name, *cell) for cell in sheet_cells(zf, part)]
-                except (KeyError, ElementTree.ParseError, ValueError, zipfile.BadZipFile):
+                    for _ in sheet_cells(zf, part):  # a workbook counts only if all of it can be read
+                        pass
+                except _UNREADABLE:
                     continue
-                yield pd.DataFrame(cells, columns=["file_id", "sheet", "row_no", "col", "text", "is_number"])
+                for cells in batched(sheet_cells(zf, part), _CELLS):
+                    found = [(rec.file_id, name, *cell) for cell in cells]
+                    yield pd.DataFrame(found, columns=["file_id", "sheet", "row_no", "col", "text", "is_number"])
 
     return run
 
@@ -167,7 +187,7 @@ def read_workbooks(workbooks: DataFrame, sheet: str | None = None) -> DataFrame:
     joined = parts["data"].join(parts["headers"], ["file_id", "position"])
     return joined.select(
         "file_id", "sheet", "row_no", "position", "name", "text",
-        F.when(F.col("numeric"), F.col("text").cast("double")).alias("number"),
+        F.when(F.col("numeric"), F.col("text").try_cast("double")).alias("number"),
     )
 
 
@@ -175,7 +195,7 @@ def workbook_profile(workbooks: DataFrame) -> DataFrame:
     """Missing values, distinct values and suggested role of every first-sheet column."""
     parts = one_sheet(workbooks)
     headers, data, rows = parts["headers"], parts["data"], parts["rows"]
-    value = F.when(F.col("numeric"), F.col("text").cast("double").cast("string")).otherwise(F.col("text"))
+    value = F.when(F.col("numeric"), F.col("text").try_cast("double").cast("string")).otherwise(F.col("text"))
     cells = data.join(headers.select("file_id", "position", "numeric"), ["file_id", "position"]).withColumn("_v", value)
     per_value = cells.where(F.col("_v").isNotNull()).groupBy("file_id", "position", "_v").agg(
         F.count(F.lit(1)).alias("cnt")

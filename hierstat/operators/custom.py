@@ -7,9 +7,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from hierstat.plans.models import spec_moments
-from hierstat.plans.moments import solve
-from hierstat.plans.specs import MAX_LEVELS, attach_levels, checked_spec, level_table
+from hierstat.plans.models import spec_fits
+from hierstat.plans.specs import attach_levels, checked_spec, level_table
 from hierstat.session import work_dir
 
 
@@ -29,9 +28,7 @@ def fit_blocks(
         raise ValueError(f"cannot model {outcome}: {spec.reason}")
     if spec.factors:
         attach_levels([spec], level_table(df, [spec]))
-    if spec.too_wide:
-        raise ValueError(f"cannot model {outcome}: its factors have more than {MAX_LEVELS} levels")
-    fits = solve(spec_moments(df, [spec]), ["spec_id"])
+    fits = spec_fits(df, [spec])
     terms = F.explode(F.arrays_zip("terms", "estimate", "std_error", "p_value")).alias("c")
     return fits.select("step", "block_name", "n", "r_squared", "delta_r2", terms).select(
         "step", F.col("c.terms").alias("term"), "block_name", "n", "c.estimate", "c.std_error", "c.p_value", "r_squared", "delta_r2"

@@ -193,7 +193,9 @@ def _scales(ms: ModelSet) -> DataFrame:
                 sd_x = math.sqrt(fm.cross[j, j] / (n - 1)) if n > 1 else math.nan
             factor = sd_x / sd_y if sd_y > 0 else None
             rows.append((s.spec_id, term, factor))
-    return ms.spark.createDataFrame(rows, "spec_id bigint, term string, scale double")
+    dense = ms.spark.createDataFrame(rows, "spec_id bigint, term string, scale double")
+    absorbed = ms.fits.where("scales is not null").select("spec_id", F.explode(F.arrays_zip(F.slice("terms", 2, F.size("scales")).alias("term"), "scales")).alias("c"))
+    return dense.unionByName(absorbed.select("spec_id", "c.term", F.col("c.scales").alias("scale")))
 
 
 def _final_terms(ms: ModelSet) -> DataFrame:
@@ -204,8 +206,7 @@ def _final_terms(ms: ModelSet) -> DataFrame:
 def standardized_coefficients(ms: ModelSet) -> DataFrame:
     """Beta weights with standard errors and intervals on the same scale."""
     rows = _final_terms(ms).where(F.col("estimate").isNotNull())
-    # One small row per spec and term.
-    scaled = rows.join(F.broadcast(_scales(ms)), ["spec_id", "term"], "left")
+    scaled = rows.join(_scales(ms), ["spec_id", "term"], "left")
     f = F.col("scale")
     return scaled.select(
         "spec_id", "term", (F.col("estimate") * f).alias("beta"), (F.col("std_error") * f).alias("beta_se"),
@@ -246,7 +247,7 @@ def semipartial_correlations(ms: ModelSet) -> DataFrame:
 
 def coefficient_table(ms: ModelSet) -> DataFrame:
     """Raw and standardized coefficients, partial and semipartial correlations, stars and forest rank."""
-    rows = _with_r2(ms, _final_terms(ms)).join(F.broadcast(_scales(ms)), ["spec_id", "term"], "left")
+    rows = _with_r2(ms, _final_terms(ms)).join(_scales(ms), ["spec_id", "term"], "left")
     alive = F.col("estimate").isNotNull()
     sr2 = _sr2_expr()
     from pyspark.sql import Window
@@ -286,7 +287,7 @@ def vif(ms: ModelSet) -> DataFrame:
             idx = [j for j, (_, p, _) in enumerate(sources) if p == pred]
             df = len(idx)
             if any(j not in kept for j in idx) or not kept:
-                rows.append((s.spec_id, pred, df, None, None, None))
+                rows.append((s.spec_id, pred, df, None))
                 continue
             pos = [kept.index(j) for j in idx]
             rest = [i for i in range(len(kept)) if i not in pos]
@@ -294,12 +295,12 @@ def vif(ms: ModelSet) -> DataFrame:
             det22 = float(np.linalg.det(corr_all[np.ix_(rest, rest)])) if rest else 1.0
             gvif = det11 * det22 / det_all if det_all > 0 else None
             if gvif is None or not math.isfinite(gvif):
-                rows.append((s.spec_id, pred, df, None, None, None))
+                rows.append((s.spec_id, pred, df, None))
                 continue
-            adj = gvif ** (1.0 / (2 * df))
-            sev = "Low" if gvif < 5 else ("Moderate" if gvif < 10 else "High")
-            rows.append((s.spec_id, pred, df, gvif, adj, sev))
-    return ms.spark.createDataFrame(
-        rows, "spec_id bigint, predictor string, df int, gvif double, gvif_adj double, severity string"
-    )
+            rows.append((s.spec_id, pred, df, gvif))
+    dense = ms.spark.createDataFrame(rows, "spec_id bigint, predictor string, df int, gvif double")
+    found = dense.unionByName(ms.fits.where("size(gvif) > 1").select("spec_id", F.inline("gvif")))
+    gvif = F.col("gvif")
+    severity = F.when(gvif < 5, "Low").when(gvif < 10, "Moderate").when(gvif.isNotNull(), "High")
+    return found.select("*", F.pow(gvif, 1.0 / (2 * F.col("df"))).alias("gvif_adj"), severity.alias("severity"))
 

@@ -19,9 +19,11 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from hierstat.functions.frames import union_all
-from hierstat.plans.moments import sample_moments, solve
+from hierstat.plans.absorb import absorbed_fits
+from hierstat.plans.moments import STEP_FIELDS, sample_moments, solve
 from hierstat.plans.rows import DIAGNOSTICS, row_diagnostics
 from hierstat.plans.serial import Stretch, serial_sums
 from hierstat.plans.specs import LEVELS, Spec, attach_levels, complete_condition, level_table, validate
@@ -89,6 +91,21 @@ def spec_moments(df: DataFrame, specs: list[Spec]) -> DataFrame:
     return sample_moments(df, columns, samples).join(F.broadcast(layout), "spec_id")
 
 
+def spec_fits(df: DataFrame, specs: list[Spec]) -> DataFrame:
+    """One row per spec and step of the models over ``df`` (see ``plans.moments.STEP_FIELDS``)."""
+    dense, wide = ([s for s in specs if (s.absorbed is None) == plain] for plain in (True, False))
+    parts = [solve(spec_moments(df, dense), ["spec_id"])] if dense else []
+    if wide:
+        parts.append(absorbed_fits(df, wide, absorbed_columns))
+    return union_all(df.sparkSession, parts, "spec_id bigint")
+
+
+def absorbed_columns(spec: Spec) -> dict[str, Column]:
+    """The terms of a spec without those of its absorbed factor, and its outcome."""
+    terms = {f"t{i}": term_expression(predictor, level) for i, (_, predictor, level) in enumerate(spec.term_sources())}
+    return terms | {"y": F.col(spec.outcome).cast("double")}
+
+
 class ModelSet:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -112,8 +129,8 @@ class ModelSet:
 
     @property
     def fitted(self) -> list[Spec]:
-        """Valid specs with a model; factors with very many levels have none."""
-        return [s for s in self.valid if not s.too_wide]
+        """Valid specs whose terms are all held here; the others have an absorbed factor and are in ``fits`` alone."""
+        return [s for s in self.valid if s.absorbed is None]
 
     def spec(self, spec_id: int) -> Spec:
         return next(s for s in self.specs if s.spec_id == spec_id)
@@ -137,22 +154,20 @@ class ModelSet:
         return src.where(complete_condition(spec.model_columns)).select(*cols)
 
     # -- fits --------------------------------------------------------------
-    def moment_rows(self) -> DataFrame:
-        by_source = [(df, [s for s in self.fitted if s.source == name]) for name, df in self.sources.items()]
-        return union_all(self.spark, [spec_moments(df, specs) for df, specs in by_source if specs], MOMENT_ROWS)
-
     @property
     def fits(self) -> DataFrame:
         """One row per valid spec and step (see ``plans.moments.STEP_FIELDS``)."""
         if self._fits is None:
             work_dir(self.spark)
-            self._fits = solve(self.moment_rows(), ["spec_id"]).checkpoint(eager=True)
+            by_source = [(df, [s for s in self.valid if s.source == name]) for name, df in self.sources.items()]
+            parts = [spec_fits(df, specs) for df, specs in by_source if specs]
+            self._fits = union_all(self.spark, parts, StructType([StructField("spec_id", LongType()), *[StructField(*f) for f in STEP_FIELDS]])).checkpoint(eager=True)
         return self._fits
 
     @property
     def final_models(self) -> dict[int, FinalModel]:
         if self._final is None:
-            rows = self.fits.where("is_final").collect()
+            rows = self.fits.where("is_final and means is not null").collect()
             out = {}
             for r in rows:
                 k = len(r.terms) - 1

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from hierstat.functions.ols import anova_rows, change_rows, fit_steps, unpack_moments
+from hierstat.functions.ols import BlockFit, anova_rows, change_rows, fit_steps, unpack_moments
 
 
 def moment_columns(cols: Sequence[str]) -> list[Column]:
@@ -207,6 +207,9 @@ STEP_FIELDS = [
     ("means", T.ArrayType(T.DoubleType())),
     ("inv", T.ArrayType(T.DoubleType())),
     ("cross", T.ArrayType(T.DoubleType())),
+    # Only for models with an absorbed factor, which have no ``means``, ``inv`` and ``cross``.
+    ("scales", T.ArrayType(T.DoubleType())),
+    ("gvif", T.ArrayType(T.StructType().add("predictor", "string").add("df", "integer").add("gvif", "double"))),
 ]
 
 
@@ -218,41 +221,40 @@ def _none(v):
     return v
 
 
+def step_rows(fit: BlockFit, terms: list[str], names: list[str]) -> list[dict]:
+    """The columns ``STEP_FIELDS`` of every step; those that hold matrices are null."""
+    rows = []
+    for st, ch, av in zip(fit.steps, change_rows(fit), anova_rows(fit)):
+        row = dict.fromkeys(name for name, _ in STEP_FIELDS)
+        row.update(
+            step=st.step, block_name=names[st.step - 1], n=fit.n, p=st.p, sse=st.sse, sst=fit.sst,
+            r_squared=_none(st.r2), adj_r_squared=_none(st.adj_r2), f_statistic=_none(st.f),
+            f_p_value=_none(st.f_p), sigma=_none(st.sigma), log_lik=_none(st.log_lik),
+            aic=_none(st.aic), bic=_none(st.bic), delta_r2=_none(ch["delta_r2"]),
+            df_change=ch["df_change"], f_change=_none(ch["f_change"]),
+            p_change=_none(ch["p_change"]), stars=ch["stars"], significant=ch["significant"],
+            cohens_f2=_none(ch["cohens_f2"]), anova_df=av["df"], anova_sum_sq=_none(av["sum_sq"]),
+            anova_f=_none(av["f"]), anova_p=_none(av["p_value"]), is_final=st.step == len(fit.steps),
+            terms=["(Intercept)", *terms[: st.n_terms]],
+            estimate=[_none(v) for v in st.coef], std_error=[_none(v) for v in st.se],
+            t_value=[_none(v) for v in st.t], p_value=[_none(v) for v in st.p_value],
+            ci_low=[_none(v) for v in st.ci_low], ci_high=[_none(v) for v in st.ci_high],
+        )
+        rows.append(row)
+    return rows
+
+
 def _solver(key_names: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for rec in pdf.to_dict("records"):
-                n = int(rec["n"])
-                terms = list(rec["terms"])
-                sizes = [int(x) for x in rec["step_sizes"]]
-                names = list(rec["block_names"])
+                n, terms = int(rec["n"]), list(rec["terms"])
                 mean, cross = unpack_moments(n, list(rec["means"]), list(rec["covs"]))
-                fit = fit_steps(n, mean, cross, sizes)
-                changes = change_rows(fit)
-                anova = anova_rows(fit)
-                k = len(terms)
-                for st, ch, av in zip(fit.steps, changes, anova):
-                    final = st.step == len(fit.steps)
-                    row = {key: rec[key] for key in key_names}
-                    row.update(
-                        step=st.step, block_name=names[st.step - 1], n=n, p=st.p, sse=st.sse, sst=fit.sst,
-                        r_squared=_none(st.r2), adj_r_squared=_none(st.adj_r2), f_statistic=_none(st.f),
-                        f_p_value=_none(st.f_p), sigma=_none(st.sigma), log_lik=_none(st.log_lik),
-                        aic=_none(st.aic), bic=_none(st.bic), delta_r2=_none(ch["delta_r2"]),
-                        df_change=ch["df_change"], f_change=_none(ch["f_change"]),
-                        p_change=_none(ch["p_change"]), stars=ch["stars"], significant=ch["significant"],
-                        cohens_f2=_none(ch["cohens_f2"]), anova_df=av["df"], anova_sum_sq=_none(av["sum_sq"]),
-                        anova_f=_none(av["f"]), anova_p=_none(av["p_value"]), is_final=final,
-                        terms=["(Intercept)", *terms[: st.n_terms]],
-                        estimate=[_none(v) for v in st.coef], std_error=[_none(v) for v in st.se],
-                        t_value=[_none(v) for v in st.t], p_value=[_none(v) for v in st.p_value],
-                        ci_low=[_none(v) for v in st.ci_low], ci_high=[_none(v) for v in st.ci_high],
-                        means=[float(v) for v in mean] if final else None,
-                        inv=[float(v) for v in st.inv.reshape(-1)] if final and k else ([] if final else None),
-                        cross=[float(v) for v in cross.reshape(-1)] if final else None,
-                    )
-                    out.append(row)
+                fit = fit_steps(n, mean, cross, [int(x) for x in rec["step_sizes"]])
+                rows = step_rows(fit, terms, list(rec["block_names"]))
+                rows[-1].update(means=mean.tolist(), inv=fit.final.inv.ravel().tolist(), cross=cross.ravel().tolist())
+                out.extend({key: rec[key] for key in key_names} | row for row in rows)
             yield pd.DataFrame(out, columns=[*key_names, *[f for f, _ in STEP_FIELDS]])
     return run
 

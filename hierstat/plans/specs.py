@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hierstat.sources.survey import ROW_KEY, is_numeric
 
 MIN_ROWS = 10
-MAX_LEVELS = 2000
+#: Beyond so many levels in all, the largest factor of a model is taken out of its equations (``plans.absorb``).
+DENSE_LEVELS = 2000
 
 REASONS = (
     "unknown_source",
@@ -45,7 +46,8 @@ class Spec:
     factors: set[str] = field(default_factory=set)
     reason: str | None = None
     n_complete: int | None = None
-    too_wide: bool = False
+    #: The factor that is taken out of the equations, whose levels stay in Spark; null if all levels have terms here.
+    absorbed: str | None = None
     # Filled for valid specs once the sample's factor levels are known.
     levels: dict[str, list[tuple[str, object, int]]] = field(default_factory=dict)
 
@@ -187,6 +189,17 @@ def complete_condition(columns: list[str]):
 LEVELS = "spec_id bigint, variable string, level string, num double, n bigint"
 
 
+def level_label(df: DataFrame, factor: str) -> tuple[Column, Column]:
+    """A factor's levels as text, whole numbers without decimals, and as numbers, null for text."""
+    num = F.col(factor).cast("double") if is_numeric(df.schema[factor].dataType) else F.lit(None).cast("double")
+    return _label(F.col(factor).cast("string"), num), num
+
+
+def _label(text: Column, num: Column) -> Column:
+    whole = (num == F.floor(num)) & (F.abs(num) < 1e15)
+    return F.when(whole, num.cast("bigint").cast("string")).otherwise(text)
+
+
 def level_table(df: DataFrame, specs: list[Spec]) -> DataFrame:
     """Levels of every factor with their rows in the spec's sample, from one scan of the source.
 
@@ -200,21 +213,26 @@ def level_table(df: DataFrame, specs: list[Spec]) -> DataFrame:
                             F.col(f).cast("string").alias("level"), num.alias("num"))
             cells.append(F.when(complete_condition(s.model_columns), cell))
     long = df.select(F.explode(F.array(*cells)).alias("c")).where("c is not null").select("c.*")
-    whole = (F.col("num") == F.floor("num")) & (F.abs("num") < 1e15)
-    level = F.when(whole, F.col("num").cast("bigint").cast("string")).otherwise(F.col("level"))
+    level = _label(F.col("level"), F.col("num"))
     return long.groupBy("spec_id", "variable", level.alias("level"), "num").agg(F.count(F.lit(1)).alias("n"))
 
 
 def attach_levels(specs: list[Spec], levels: DataFrame) -> None:
-    """Give specs the levels of their factors; a spec with more than ``MAX_LEVELS`` is marked as too wide to fit."""
-    sizes = {r.spec_id: r["count"] for r in levels.groupBy("spec_id").count().collect()}
+    """Give specs the levels of their factors, except those of a factor that is absorbed."""
+    sizes: dict[int, list[tuple[int, str]]] = {}
+    for r in levels.groupBy("spec_id", "variable").count().collect():
+        sizes.setdefault(r.spec_id, []).append((r["count"], r.variable))
     for s in specs:
-        s.too_wide = sizes.get(s.spec_id, 0) > MAX_LEVELS
-    narrow = [s.spec_id for s in specs if s.factors and not s.too_wide]
-    found: dict[tuple[int, str], list] = {}
-    for r in levels.where(F.col("spec_id").isin(narrow)).collect() if narrow else []:
-        found.setdefault((r.spec_id, r.variable), []).append(r)
+        found = sizes.get(s.spec_id, [])
+        s.absorbed = max(found)[1] if sum(n for n, _ in found) > DENSE_LEVELS else None
+    wanted = [(s.spec_id, f) for s in specs for f in s.factors if f != s.absorbed]
+    if not wanted:
+        return
+    held: dict[tuple[int, str], list] = {}
+    key = F.broadcast(levels.sparkSession.createDataFrame(wanted, "spec_id bigint, variable string"))
+    for r in levels.join(key, ["spec_id", "variable"]).collect():
+        held.setdefault((r.spec_id, r.variable), []).append(r)
     for s in specs:
-        for f in s.factors if not s.too_wide else ():
-            rows = sorted(found.get((s.spec_id, f), []), key=lambda r: (r.num is not None, r.num or 0.0, r.level))
+        for f in s.factors - {s.absorbed}:
+            rows = sorted(held.get((s.spec_id, f), []), key=lambda r: (r.num is not None, r.num or 0.0, r.level))
             s.levels[f] = [(r.level, r.level if r.num is None else r.num, r.n) for r in rows]

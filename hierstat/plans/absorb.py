@@ -7,17 +7,21 @@ equations, which leaves as many as there are other terms, and their estimates fo
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from hierstat.functions.ols import BlockFit, fit_steps_absorbing
+from hierstat.functions.ols import BlockFit, find_aliased, fit_steps_absorbing
 from hierstat.plans.moments import STEP_FIELDS, step_rows
+from hierstat.plans.rows import DIAGNOSTICS, diagnostic_columns, measures
 from hierstat.plans.specs import Spec, complete_condition, level_label
 
 
@@ -100,3 +104,63 @@ def absorbed_fits(df: DataFrame, specs: list[Spec], terms_of: Callable[[Spec], d
     sums = reduce(DataFrame.unionByName, [_level_sums(df, s, terms_of(s)) for s in specs])
     schema = T.StructType([T.StructField("spec_id", T.LongType()), *[T.StructField(name, kind) for name, kind in STEP_FIELDS]])
     return sums.groupBy("spec_id").applyInPandas(_solver({s.spec_id: s for s in specs}), schema)
+
+
+@dataclass
+class WithinModel:
+    """What ``rows.measures`` needs of a model whose terms and outcome are given less the means of their level."""
+
+    n: int
+    p: int
+    sse: float
+    coef: list[float]
+    means: np.ndarray
+    inv: np.ndarray
+
+    @property
+    def kept(self) -> list[int]:
+        return [*range(len(self.means))]
+
+    @property
+    def s2(self) -> float:
+        return self.sse / (self.n - self.p) if self.n > self.p else np.nan
+
+
+def absorbed_diagnostics(df: DataFrame, spec: Spec, terms: dict[str, object], keys: tuple[str, str], n: int, p: int, sse: float) -> DataFrame:
+    """``rows.DIAGNOSTICS`` of a model with an absorbed factor; ``values`` holds the residual alone.
+
+    ``keys`` are the source's row id and time. Every row meets the means of its level by a join, whose skewed levels Spark
+    splits, so no task needs the table of all levels.
+    """
+    sums = _level_sums(df, spec, terms).checkpoint()
+    k = len(terms)
+    totals = sums.agg(*[F.sum(F.col("n") * F.get("covs", F.lit(i))) for i in range(k * (k + 1) // 2)], *[F.sum(F.col("n") * F.get("means", F.lit(i)) ** 2) for i in range(k)]).first()
+    within = np.zeros((k, k))
+    within[np.triu_indices(k)] = totals[: -k]
+    within += np.triu(within, 1).T
+    constant = np.diag(within) <= 1e-20 * np.array(totals[-k:])
+    within[constant], within[:, constant] = 0.0, 0.0
+    core = [j for j, aliased in enumerate(find_aliased(within, k - 1)) if not aliased]
+    inverse = np.linalg.inv(within[np.ix_(core, core)]) if core else np.zeros((0, 0))
+    model = WithinModel(n, p, sse, [0.0, *(inverse @ within[core, -1])], np.zeros(len(core)), inverse)
+    schema = T.StructType.fromDDL(DIAGNOSTICS)
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            row_id, order_ts, size, means, *columns = batch.columns
+            x = np.column_stack([c.to_numpy(zero_copy_only=False).astype("float64") for c in columns])
+            center = means.flatten().to_numpy(zero_copy_only=False).reshape(-1, k)
+            m = measures(model, (x - center)[:, core], (x - center)[:, -1], 1.0 / size.to_numpy())
+            m["fitted"] = m["fitted"] + center[:, -1]
+            found = [pa.array(np.full(len(x), spec.spec_id)), row_id, order_ts, *diagnostic_columns(x[:, -1], m, m["residual"][:, None])]
+            yield pa.RecordBatch.from_arrays([a.cast(f.type) for a, f in zip(found, arrow)], schema=arrow)
+
+    level, _ = level_label(df, spec.absorbed)
+    rows = df.where(complete_condition(spec.model_columns)).select(
+        level.alias("level"), F.col(keys[0]).cast("long").alias("row_id"), F.col(keys[1]).cast("timestamp_ntz").alias("order_ts"), *[c.alias(name) for name, c in terms.items()]
+    )
+    placed = rows.join(sums.select("level", "n", "means"), "level")
+    return placed.select("row_id", "order_ts", "n", "means", *terms).mapInArrow(run, schema)

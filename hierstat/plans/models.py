@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from hierstat.functions.frames import union_all
-from hierstat.plans.absorb import absorbed_fits
+from hierstat.plans.absorb import absorbed_diagnostics, absorbed_fits
 from hierstat.plans.moments import STEP_FIELDS, sample_moments, solve
 from hierstat.plans.rows import DIAGNOSTICS, row_diagnostics
 from hierstat.plans.serial import Stretch, serial_sums
@@ -119,6 +119,7 @@ class ModelSet:
         attach_levels(self.valid, self.levels)
         self._fits: DataFrame | None = None
         self._final: dict[int, FinalModel] | None = None
+        self._sizes: dict[int, tuple[int, int, float]] | None = None
         self._diag: DataFrame | None = None
         self._positioned: DataFrame | None = None
         self._serial: dict[int, Stretch] | None = None
@@ -129,7 +130,7 @@ class ModelSet:
 
     @property
     def fitted(self) -> list[Spec]:
-        """Valid specs whose terms are all held here; the others have an absorbed factor and are in ``fits`` alone."""
+        """Valid specs whose terms are all held here; the others have an absorbed factor and are in ``fits`` and ``diag``."""
         return [s for s in self.valid if s.absorbed is None]
 
     def spec(self, spec_id: int) -> Spec:
@@ -164,6 +165,13 @@ class ModelSet:
             self._fits = union_all(self.spark, parts, StructType([StructField("spec_id", LongType()), *[StructField(*f) for f in STEP_FIELDS]])).checkpoint(eager=True)
         return self._fits
 
+    @property
+    def sizes(self) -> dict[int, tuple[int, int, float]]:
+        """Rows, rank and sum of squared residuals of every valid spec's final model."""
+        if self._sizes is None:
+            self._sizes = {r.spec_id: (r.n, r.p, r.sse) for r in self.fits.where("is_final").select("spec_id", "n", "p", "sse").collect()}
+        return self._sizes
+
     @property
     def final_models(self) -> dict[int, FinalModel]:
         if self._final is None:
@@ -232,8 +240,11 @@ class ModelSet:
         return df
 
     def all_diagnostics(self) -> DataFrame:
-        """Row diagnostics of every fitted spec's final model, from one scan of each source."""
-        parts = []
+        """Row diagnostics of every valid spec's final model: one scan of each source, and one for each absorbed factor."""
+        parts = [
+            absorbed_diagnostics(self.sources[s.source], s, absorbed_columns(s), (s.row_key, ORDER_KEY[s.source]), *self.sizes[s.spec_id])
+            for s in self.valid if s.absorbed
+        ]
         for name, df in self.sources.items():
             specs = [s for s in self.fitted if s.source == name]
             if specs:
@@ -245,7 +256,8 @@ class ModelSet:
     def serial(self) -> dict[int, Stretch]:
         """Sums over neighbouring rows of every sample in time order."""
         if self._serial is None:
-            self._serial = serial_sums(self.positioned, {k: fm.n for k, fm in self.final_models.items()}) if self.fitted else {}
+            held = self.positioned.where(F.col("spec_id").isin([*self.final_models]))
+            self._serial = serial_sums(held, {k: fm.n for k, fm in self.final_models.items()}) if self.fitted else {}
         return self._serial
 
     @property

@@ -44,13 +44,16 @@ def _shared(columns: dict[str, Column], samples: Samples) -> list[Column]:
     return [*[c.alias(name) for name, c in columns.items()], *[member.alias(f"in_{k}") for k, (member, _) in samples.items()]]
 
 
-def _measures(model, terms: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
-    """Diagnostics of complete rows of one model; measures that a row does not have are NaN."""
+def measures(model, terms: np.ndarray, y: np.ndarray, least: float | np.ndarray | None = None) -> dict[str, np.ndarray]:
+    """Diagnostics of complete rows of one model; measures that a row does not have are NaN.
+
+    ``least`` is the leverage of a row at the mean of all terms, by default one over the rows.
+    """
     kept = model.kept
     centered = terms[:, kept] - model.means[kept]
     fitted = model.coef[0] + terms[:, kept] @ np.array([model.coef[j + 1] for j in kept], dtype=float)
     residual = y - fitted
-    hat = 1.0 / model.n + np.einsum("ij,ij->i", centered @ model.inv[np.ix_(kept, kept)], centered)
+    hat = (1.0 / model.n if least is None else least) + np.einsum("ij,ij->i", centered @ model.inv[np.ix_(kept, kept)], centered)
     rest = np.where(1.0 - hat > 1e-12, 1.0 - hat, math.nan)
     free = model.n - model.p - 1
     with np.errstate(all="ignore"):
@@ -60,10 +63,8 @@ def _measures(model, terms: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
     return dict(centered=centered, fitted=fitted, residual=residual, hat=hat, rest=rest, loo=loo, std=std, cooks=cooks)
 
 
-def _diagnose(model, terms: np.ndarray, y: np.ndarray) -> list[pa.Array]:
-    """``y`` and the columns after it in ``DIAGNOSTICS``."""
-    m = _measures(model, terms, y)
-    values = np.column_stack([m["centered"], m["residual"]])
+def diagnostic_columns(y: np.ndarray, m: dict[str, np.ndarray], values: np.ndarray) -> list[pa.Array]:
+    """``y`` and the columns after it in ``DIAGNOSTICS``, from the measures of the rows."""
     ends = np.arange(0, values.size + 1, values.shape[1], dtype=np.int32)
     known = [pa.array(v) for v in (y, m["fitted"], m["residual"], m["hat"])]
     partly = [pa.array(m[name], mask=~np.isfinite(m[name])) for name in ("loo", "std", "cooks")]
@@ -85,7 +86,8 @@ def row_diagnostics(df: DataFrame, row_key: str, order_key: str, columns: dict[s
             for k, rows, part in blocks(batch):
                 keys = batch.select(["row_id", "order_ts"]).take(pa.array(rows)).columns
                 spec = pa.array(np.full(len(rows), k, dtype=np.int64))
-                found = [spec, *keys, *_diagnose(models[k], part[:, :-1], part[:, -1])]
+                m = measures(models[k], part[:, :-1], part[:, -1])
+                found = [spec, *keys, *diagnostic_columns(part[:, -1], m, np.column_stack([m["centered"], m["residual"]]))]
                 yield pa.RecordBatch.from_arrays([a.cast(f.type) for a, f in zip(found, arrow)], schema=arrow)
 
     keys = [F.col(row_key).cast("long").alias("row_id"), F.col(order_key).cast("timestamp_ntz").alias("order_ts")]
@@ -139,7 +141,7 @@ def refit_sums(df: DataFrame, columns: dict[str, Column], samples: Samples, mode
     def sums(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         for k, rows, part in blocks(batch):
             model = models[k]
-            m = _measures(model, part[:, :-1], part[:, -1])
+            m = measures(model, part[:, :-1], part[:, -1])
             ones = np.ones((len(rows), 1))
             stays = ~(m["cooks"] * (model.n - model.p) > 4.0)
             kept = np.hstack([ones, part - model.means])[stays]

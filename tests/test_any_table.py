@@ -41,7 +41,8 @@ def test_a_factor_with_many_levels_leaves_other_specs_alone(spark, scratch):
     assert {r.spec_id for r in model.complete_cases(ms).collect()} == {1, 2}
     levels = model.encode_factors(ms)
     assert levels.count() == 3000 and levels.where("is_baseline").collect()[0].level == "0"
-    assert {r.spec_id for r in model.ols_coefficients(ms).collect()} == {1}
+    assert {r.spec_id: r["count"] for r in model.ols_coefficients(ms).groupBy("spec_id").count().collect()} == {1: 2, 2: 3000}
+    assert {r.spec_id for r in diagnostics.ols_augment(ms).collect()} == {1, 2}
 
 
 def test_no_valid_spec_gives_empty_tables(spark, scratch):

@@ -137,7 +137,7 @@ def unit_benchmark(ms: ModelSet, spec_id: int, units: DataFrame) -> DataFrame:
     spec = _spec(ms, spec_id)
     if spec is None:
         return ms.spark.createDataFrame([], BENCHMARK)
-    rows = ms.diagnostics(spec, keep=("unit_id",))
+    rows = ms.residuals(spec, keep=("unit_id",))
     sums = [F.sum(c).alias(c) for c in ("y", "fitted", "residual")]
     own = rows.groupBy("unit_id").agg(F.count(F.lit(1)).alias("n"), *sums, F.sum(F.col("residual") ** 2).alias("squares")).checkpoint()
     named = units.select("unit_id", "unit_name")

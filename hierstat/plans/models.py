@@ -15,6 +15,8 @@ from __future__ import annotations
 import math
 import threading
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -189,55 +191,12 @@ class ModelSet:
         return self._final
 
     # -- row diagnostics ---------------------------------------------------
-    def diagnostics(self, spec: Spec, keep: tuple[str, ...] = (), leverage_parts: bool = False) -> DataFrame:
-        """Sample rows with fitted, residual, hat, sigma_loo, std_resid and cooks_d."""
+    def residuals(self, spec: Spec, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Sample rows with ``y``, ``fitted``, ``residual`` and the source columns ``keep``."""
         fm = self.final_models[spec.spec_id]
-        kept = fm.kept
-        n, p = fm.n, fm.p
-        s2 = fm.s2
-        fitted = F.lit(fm.coef[0])
-        for j in kept:
-            fitted = fitted + F.lit(fm.coef[j + 1]) * F.col(f"t{j}")
-        z = {j: F.col(f"t{j}") - F.lit(float(fm.means[j])) for j in kept}
-        w_cols = {}
-        for j in kept:
-            acc = F.lit(0.0)
-            for i in kept:
-                v = float(fm.inv[j, i])
-                if v != 0.0:
-                    acc = acc + F.lit(v) * z[i]
-            w_cols[j] = acc
-        df = self.sample(spec, keep).withColumn("fitted", fitted)
-        df = df.withColumn("residual", F.col("y") - F.col("fitted"))
-        for j in kept:
-            df = df.withColumn(f"w{j}", w_cols[j])
-        hat = F.lit(1.0 / n)
-        for j in kept:
-            hat = hat + (F.col(f"t{j}") - F.lit(float(fm.means[j]))) * F.col(f"w{j}")
-        df = df.withColumn("hat", hat)
-        one_minus = F.lit(1.0) - F.col("hat")
-        ok = one_minus > 1e-12
-        s = math.sqrt(s2) if s2 == s2 and s2 >= 0 else None
-        dfree = n - p - 1
-        loo_var = F.try_divide(
-            F.lit(fm.sse) - F.try_divide(F.col("residual") * F.col("residual"), one_minus), F.lit(float(dfree))
-        )
-        df = df.withColumn(
-            "sigma_loo",
-            F.when(ok & (F.lit(dfree) > 0) & (loo_var >= 0), F.sqrt(loo_var)),
-        )
-        if s is not None and s > 0:
-            std = F.col("residual") / (F.lit(s) * F.sqrt(one_minus))
-            df = df.withColumn("std_resid", F.when(ok, std))
-        else:
-            df = df.withColumn("std_resid", F.lit(None).cast("double"))
-        df = df.withColumn(
-            "cooks_d",
-            F.when(ok, F.col("std_resid") * F.col("std_resid") * F.col("hat") / (F.lit(float(p)) * one_minus)),
-        )
-        if not leverage_parts:
-            df = df.drop(*[f"w{j}" for j in kept])
-        return df
+        terms = [F.lit(fm.coef[j + 1]) * F.col(f"t{j}") for j in fm.kept]
+        rows = self.sample(spec, keep).withColumn("fitted", reduce(add, terms, F.lit(fm.coef[0])))
+        return rows.select("spec_id", "row_id", "y", "fitted", (F.col("y") - F.col("fitted")).alias("residual"), *keep)
 
     def all_diagnostics(self) -> DataFrame:
         """Row diagnostics of every valid spec's final model: one scan of each source, and one for each absorbed factor."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hierstat.operators import (
-    checks, compare, correlate, custom, describe, diagnostics, grouped, model, profile, report, scoring, series, upload_fits, validation,
+    charts, checks, compare, correlate, custom, describe, diagnostics, grouped, model, profile, report, scoring, series, upload_fits, validation,
 )
 from hierstat.plans.models import model_set
 from hierstat.session import new_dir, table_path
@@ -247,6 +247,10 @@ def correlation_kendall(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlate.correlation_kendall(df, describe.CANDIDATE_CONTINUOUS)
 
 
+def diagnostic_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return charts.diagnostic_charts(_ms(spark, data_dir))
+
+
 # -- grouped fits --------------------------------------------------------------
 
 CORE_SPEC = 101

@@ -174,6 +174,14 @@ def loess_smooth(ms: ModelSet) -> DataFrame:
     x and sum of y), and each grid point's weighted quadratic fit runs over
     those bins in one bounded group.
     """
+    # One group per spec and panel with at most LOESS_BINS rows.
+    return trend_bins(ms).groupBy("spec_id", "panel").applyInPandas(
+        _loess_curve, "spec_id bigint, panel string, g int, x0 double, smooth double"
+    )
+
+
+def trend_bins(ms: ModelSet) -> DataFrame:
+    """The points of the trend panels in 4,096 bins of x each: their number, mean x, and sums of y and its squares."""
     d = ms.diag.select("spec_id", "fitted", "residual", "std_resid")
     panels = F.array(
         F.struct(F.lit("residual_vs_fitted").alias("panel"), F.col("fitted").alias("x"), F.col("residual").alias("y")),
@@ -186,14 +194,10 @@ def loess_smooth(ms: ModelSet) -> DataFrame:
     )
     width = (F.col("xhi") - F.col("xlo")) / LOESS_BINS
     b = F.least(F.floor((F.col("x") - F.col("xlo")) / width), F.lit(LOESS_BINS - 1))
-    binned = (
+    return (
         long.join(F.broadcast(rng), ["spec_id", "panel"])
         .withColumn("_b", F.when(width > 0, b).otherwise(F.lit(0)))
         .groupBy("spec_id", "panel", "_b")
-        .agg(F.count(F.lit(1)).alias("cnt"), F.avg("x").alias("mx"), F.sum("y").alias("sy"))
+        .agg(F.count(F.lit(1)).alias("cnt"), F.avg("x").alias("mx"), F.sum("y").alias("sy"), F.sum(F.col("y") ** 2).alias("syy"))
         .join(F.broadcast(rng), ["spec_id", "panel"])
     )
-    # One group per spec and panel with at most LOESS_BINS rows.
-    return binned.groupBy("spec_id", "panel").applyInPandas(
-        _loess_curve, "spec_id bigint, panel string, g int, x0 double, smooth double"
-    )

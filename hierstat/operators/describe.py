@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hierstat.plans.order import interpolated_quantiles, null_safe_join
-from hierstat.sources.survey import is_numeric
+from hierstat.plans.specs import level_label
 
 SURVEY_CONTINUOUS = [
     "job_satisfaction", "workload", "autonomy", "supervisor_support",
@@ -91,9 +91,7 @@ def frequency_table(tables: dict[str, DataFrame], variables: dict[str, list[str]
     for source, df in tables.items():
         structs = []
         for v in variables[source]:
-            numeric = is_numeric(df.schema[v].dataType)
-            num = F.col(v).cast("double") if numeric else F.lit(None).cast("double")
-            level = F.col(v).cast("long").cast("string") if numeric else F.col(v).cast("string")
+            level, num = level_label(df, v)
             structs.append(F.struct(F.lit(v).alias("variable"), level.alias("level"), num.alias("num")))
         parts.append(df.select(F.lit(source).alias("source"), F.inline(F.array(*structs))))
     long = parts[0]

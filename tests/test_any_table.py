@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hierstat.operators import checks, diagnostics, model, report
+from hierstat.operators import checks, describe, diagnostics, model, report
 from hierstat.operators.custom import fit_blocks
 from hierstat.operators.profile import approx_profile_distinct
 from hierstat.plans.models import ModelSet
@@ -96,3 +96,9 @@ def test_order_table_keeps_unknown_customers_and_whole_sums(spark):
     customer = spark.createDataFrame([(7, 1.5, "m")], "c_custkey long, c_acctbal double, c_mktsegment string")
     rows = {r.o_orderkey: (r.revenue, r.quantity, r.n_lines, r.c_acctbal) for r in order_table(orders, lines, customer).collect()}
     assert rows == {1: (10.0, 4.0, 2, 1.5), 2: (None, 2.0, 2, None)}
+
+
+def test_levels_keep_their_decimals(spark):
+    rows = spark.createDataFrame([(0.2, 1), (0.7, 1), (None, 2)], "share double, code int")
+    found = describe.frequency_table({"t": rows}, {"t": ["share", "code"]}).collect()
+    assert {(r.variable, r.level, r.frequency) for r in found} == {("share", "0.2", 1), ("share", "0.7", 1), ("share", None, 1), ("code", "1", 2), ("code", "2", 1)}

@@ -22,6 +22,8 @@ from hierstat.llm.common import map_batches, read_table, written
 
 #: Least information in a character of a live value, in bits, by its own letter frequencies.
 LEAST_ENTROPY = 2.5
+#: Different texts that may hold a live value; one that more of them repeat is an example, even if a single owner has them all.
+MOST_TEXTS = 10
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "live")
 
@@ -72,13 +74,15 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def ownership(found: DataFrame) -> DataFrame:
     """For each candidate value, how many ``owners`` and different ``texts`` have it, and whether it looks ``live``.
 
-    A live value has an owner with all of its texts, whoever else mirrors them. Unknown owners count as one owner.
+    A live value has an owner with all of its texts, whoever else mirrors them, and stands in ``MOST_TEXTS`` of them at most.
+    Unknown owners count as one owner.
     """
     each = found.select("owner", "text_hash", F.explode("found").alias("x")).select("x.value", "x.random", "owner", "text_hash").distinct()
     texts = each.select("value", "text_hash").distinct().groupBy("value").agg(F.count("*").alias("texts"))
     held = each.groupBy("value", "owner").agg(F.count("*").alias("held"), F.first("random").alias("random"))
     values = held.groupBy("value").agg(F.count("*").alias("owners"), F.max("held").alias("held"), F.first("random").alias("random"))
-    return values.join(texts, "value").select("value", "owners", "texts", (F.col("random") & (F.col("held") == F.col("texts"))).alias("live"))
+    live = F.col("random") & (F.col("held") == F.col("texts")) & (F.col("texts") <= MOST_TEXTS)
+    return values.join(texts, "value").select("value", "owners", "texts", live.alias("live"))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source") -> DataFrame:

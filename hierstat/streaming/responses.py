@@ -9,7 +9,7 @@ the result to its own folder ``batch=<number>``, so replaying a batch after a
 failure rewrites the same rows and readers always find a whole snapshot. State and progress live in the checkpoint folder;
 stopping and restarting resumes where the job stopped.
 
-No watermark is used: the contract keeps every late row, so the
+No watermark is used: every late row has to be kept, so the
 de-duplication state holds every response id seen (use the RocksDB state
 store provider for large streams).
 """

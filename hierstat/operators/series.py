@@ -26,7 +26,7 @@ LOESS_BINS = 4096
 
 def qq_points(ms: ModelSet) -> DataFrame:
     """Sorted standardized and raw residuals against normal quantiles, with the quartile line."""
-    d = ms.diag.select("spec_id", "row_id", "residual", "std_resid")
+    d = ms.diagnostics("spec_id", "row_id", "residual", "std_resid")
     ranked = d.select("spec_id", "row_id", "std_resid", F.col("std_resid").isNull().alias("_none"))
     by_std = positions(ranked, ["spec_id"], ["_none", "std_resid", "row_id"], "i")
     by_raw = positions(d.select("spec_id", "row_id", "residual"), ["spec_id"], ["residual", "row_id"], "i")
@@ -53,7 +53,7 @@ def qq_points(ms: ModelSet) -> DataFrame:
 
 def residual_histogram(ms: ModelSet) -> DataFrame:
     """Thirty-bin density-scaled histogram of the residuals, empty bins included."""
-    d = ms.diag.select("spec_id", "residual")
+    d = ms.diagnostics("spec_id", "residual")
     rng = d.groupBy("spec_id").agg(
         F.min("residual").alias("lo"), F.max("residual").alias("hi"), F.count(F.lit(1)).alias("n")
     )
@@ -102,7 +102,7 @@ def residual_density(ms: ModelSet) -> DataFrame:
     so the error stays far below 1% of the peak at every size. The number of
     bins grows with the fifth root of the rows.
     """
-    d = ms.diag.select("spec_id", "residual")
+    d = ms.diagnostics("spec_id", "residual")
     stats = d.groupBy("spec_id").agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("residual").alias("sd"),
         F.min("residual").alias("lo"), F.max("residual").alias("hi"),
@@ -182,7 +182,7 @@ def loess_smooth(ms: ModelSet) -> DataFrame:
 
 def trend_bins(ms: ModelSet) -> DataFrame:
     """The points of the trend panels in 4,096 bins of x each: their number, mean x, and sums of y and its squares."""
-    d = ms.diag.select("spec_id", "fitted", "residual", "std_resid")
+    d = ms.diagnostics("spec_id", "fitted", "residual", "std_resid")
     panels = F.array(
         F.struct(F.lit("residual_vs_fitted").alias("panel"), F.col("fitted").alias("x"), F.col("residual").alias("y")),
         F.struct(F.lit("scale_location").alias("panel"), F.col("fitted").alias("x"),

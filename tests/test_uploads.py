@@ -3,6 +3,8 @@
 import io
 import os
 import zipfile
+from datetime import datetime
+from glob import glob
 
 import numpy as np
 import pytest
@@ -109,3 +111,17 @@ def test_profile_and_columns_are_written(spark, data_root, scratch):
     assert spark.read.parquet(f"{scratch}/profile").count() == found.count() > 0
     report = jobs.import_upload(spark, small, scratch).where("status = 'ok'")
     assert spark.read.parquet(f"{scratch}/columns").select("file_id").distinct().count() == report.count()
+
+
+def test_every_upload_is_written_as_one_file(spark, scratch):
+    lines = [(f, f"team{f}.csv", datetime(2025, 1, 1), n, "a,b,c" if n == 1 else f"{n},x,{f}") for f in range(3) for n in range(1, 60)]
+    table = spark.createDataFrame(lines, "file_id long, file_name string, uploaded_at timestamp_ntz, line_no int, line string")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")  # small partitions stay apart, as large ones do
+    try:
+        uploads.import_upload(table, scratch)
+    finally:
+        spark.conf.unset(merging)
+    files = {f: glob(f"{scratch}/typed/file_id={f}/*.parquet") for f in range(3)}
+    assert [len(found) for found in files.values()] == [1, 1, 1]
+    assert spark.read.parquet(f"{scratch}/typed").count() == 3 * 58 * 3

@@ -196,8 +196,6 @@ def trend_bins(ms: ModelSet) -> DataFrame:
     b = F.least(F.floor((F.col("x") - F.col("xlo")) / width), F.lit(LOESS_BINS - 1))
     return (
         long.join(F.broadcast(rng), ["spec_id", "panel"])
-        .withColumn("_b", F.when(width > 0, b).otherwise(F.lit(0)))
-        .groupBy("spec_id", "panel", "_b")
+        .groupBy("spec_id", "panel", F.when(width > 0, b).otherwise(F.lit(0)).alias("_b"), "xlo", "xhi", "n")
         .agg(F.count(F.lit(1)).alias("cnt"), F.avg("x").alias("mx"), F.sum("y").alias("sy"), F.sum(F.col("y") ** 2).alias("syy"))
-        .join(F.broadcast(rng), ["spec_id", "panel"])
     )

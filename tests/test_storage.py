@@ -37,7 +37,7 @@ def many_models(spark, tmp_path):
 
 @pytest.mark.parametrize("job", [
     jobs.apa_report, jobs.assumption_narrative, jobs.assumption_summary, jobs.diagnostic_charts, jobs.durbin_watson,
-    jobs.influence_summary, jobs.rainbow_test, jobs.regression_run, jobs.residual_panels,
+    jobs.influence_summary, jobs.rainbow_test, jobs.regression_run, jobs.residual_panels, jobs.loess_smooth,
 ])
 def test_rows_are_not_stored_for_every_model(spark, many_models, job):
     before = stored_bytes(spark)

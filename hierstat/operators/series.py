@@ -24,24 +24,27 @@ BINS_PER_BANDWIDTH = 32
 LOESS_BINS = 4096
 
 
+def _quartile_lines(ms: ModelSet, by_raw: DataFrame) -> DataFrame:
+    """A small row per spec: its size and the line through the quartiles of its ranked residuals."""
+    places = {k: [1 + (n - 1) * p for p in (0.25, 0.75)] for k, (n, *_) in ms.sizes.items()}
+    ends = sorted({(k, int(end(h))) for k, pair in places.items() for h in pair for end in (math.floor, math.ceil)})
+    wanted = F.broadcast(ms.spark.createDataFrame(ends, "spec_id bigint, i bigint"))  # up to four rows per spec
+    found = {(r.spec_id, r.i): r.residual for r in by_raw.join(wanted, ["spec_id", "i"]).collect()}
+    rows = []
+    for k, pair in places.items():
+        q1, q3 = (found[k, math.floor(h)] + (h - math.floor(h)) * (found[k, math.ceil(h)] - found[k, math.floor(h)]) for h in pair)
+        slope = (q3 - q1) / (2 * QQ_Z)
+        rows.append((k, ms.sizes[k][0], slope, q1 + slope * QQ_Z))
+    return ms.spark.createDataFrame(rows, "spec_id bigint, n bigint, line_slope double, line_intercept double")
+
+
 def qq_points(ms: ModelSet) -> DataFrame:
     """Sorted standardized and raw residuals against normal quantiles, with the quartile line."""
-    d = ms.diagnostics("spec_id", "row_id", "residual", "std_resid")
-    ranked = d.select("spec_id", "row_id", "std_resid", F.col("std_resid").isNull().alias("_none"))
-    by_std = positions(ranked, ["spec_id"], ["_none", "std_resid", "row_id"], "i")
-    by_raw = positions(d.select("spec_id", "row_id", "residual"), ["spec_id"], ["residual", "row_id"], "i")
-    sizes = d.groupBy("spec_id").agg(F.count(F.lit(1)).alias("n"))
-    quart = interpolated_quantiles(d, ["spec_id"], "residual", [0.25, 0.75])
-    line = quart.groupBy("spec_id").agg(
-        F.max(F.when(F.col("prob") == 0.25, F.col("quantile"))).alias("q1"),
-        F.max(F.when(F.col("prob") == 0.75, F.col("quantile"))).alias("q3"),
-    )
-    slope = (F.col("q3") - F.col("q1")) / (2 * QQ_Z)
-    line = line.select("spec_id", slope.alias("line_slope"), (F.col("q1") + slope * QQ_Z).alias("line_intercept"))
-    consts = sizes.join(line, "spec_id")
-    joined = by_raw.select("spec_id", "i", F.col("residual").alias("resid_sorted")).join(
-        by_std.select("spec_id", "i", F.col("std_resid").alias("std_sorted")), ["spec_id", "i"]
-    ).join(F.broadcast(consts), "spec_id")
+    by_std = positions(ms.diagnostics("spec_id", "std_resid"), ["spec_id"], [F.col("std_resid").asc_nulls_last()], "i")
+    by_raw = positions(ms.diagnostics("spec_id", "residual"), ["spec_id"], ["residual"], "i")
+    joined = by_raw.withColumnRenamed("residual", "resid_sorted").join(
+        by_std.withColumnRenamed("std_resid", "std_sorted"), ["spec_id", "i"]
+    ).join(F.broadcast(_quartile_lines(ms, by_raw)), "spec_id")
     a = F.when(F.col("n") <= 10, F.lit(3.0 / 8)).otherwise(F.lit(0.5))
     joined = joined.withColumn("_prob", (F.col("i") - a) / (F.col("n") + 1 - 2 * a))
     joined = with_normal_ppf(joined, "_prob", "theoretical")

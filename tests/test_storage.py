@@ -44,3 +44,10 @@ def test_rows_are_not_stored_for_every_model(spark, many_models, job):
     assert job(spark, many_models).count() > 0
     # A row of the table has six numbers.
     assert stored_bytes(spark) - before < 4 * ROWS * 6 * 8
+
+
+def test_ranked_residuals_are_stored_without_other_measures(spark, many_models):
+    before = stored_bytes(spark)
+    assert jobs.qq_points(spark, many_models).count() == len(BLOCKS) * ROWS
+    # Two ranked lists, each with a model, a value and a place.
+    assert stored_bytes(spark) - before < 2 * len(BLOCKS) * ROWS * 3 * 8

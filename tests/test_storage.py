@@ -4,6 +4,7 @@ import os
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from hierstat import jobs
 from hierstat.session import work_dir
@@ -14,7 +15,10 @@ BLOCKS = [["age"], ["load"], ["age", "load"], ["load", "age"], ["age", "team"],
 
 def stored_bytes(spark) -> int:
     work_dir(spark)
-    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    return folder_bytes(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+
+
+def folder_bytes(folder: str) -> int:
     return sum(os.path.getsize(os.path.join(base, name)) for base, _, names in os.walk(folder) for name in names)
 
 
@@ -51,3 +55,16 @@ def test_ranked_residuals_are_stored_without_other_measures(spark, many_models):
     assert jobs.qq_points(spark, many_models).count() == len(BLOCKS) * ROWS
     # Two ranked lists, each with a model, a value and a place.
     assert stored_bytes(spark) - before < 2 * len(BLOCKS) * ROWS * 3 * 8
+
+
+@pytest.mark.parametrize("job", [jobs.influence_measures, jobs.added_variable])
+def test_text_that_no_model_uses_is_not_copied(spark, many_models, tmp_path, job):
+    table = f"{tmp_path}/survey_responses.parquet"
+    # Comments made up for the test.
+    spark.read.parquet(table).withColumn("comment", F.concat(*[F.sha2(F.concat("response_id", F.lit(k)), 512) for k in range(4)])).write.parquet(f"{tmp_path}/long/survey_responses.parquet")
+    for name in ("candidate_scores", "model_specs"):
+        os.symlink(f"{tmp_path}/{name}.parquet", f"{tmp_path}/long/{name}.parquet")
+    before = folder_bytes(work_dir(spark))
+    assert job(spark, f"{tmp_path}/long").count() > 0
+    # A comment has 512 characters, which take half as many bytes at least.
+    assert folder_bytes(work_dir(spark)) - before < ROWS * 256

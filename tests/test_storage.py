@@ -68,3 +68,12 @@ def test_text_that_no_model_uses_is_not_copied(spark, many_models, tmp_path, job
     assert job(spark, f"{tmp_path}/long").count() > 0
     # A comment has 512 characters, which take half as many bytes at least.
     assert folder_bytes(work_dir(spark)) - before < ROWS * 256
+
+
+def scans(df) -> int:
+    """How often the plan of ``df`` computes row measures from the tables."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow")
+
+
+def test_ranked_residuals_are_not_computed_again(spark, many_models):
+    assert scans(jobs.kolmogorov_smirnov(spark, many_models)) == 0

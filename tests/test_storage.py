@@ -75,5 +75,9 @@ def scans(df) -> int:
     return df._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow")
 
 
+def test_narrative_runs_each_check_once(spark, many_models):
+    assert scans(jobs.assumption_narrative(spark, many_models)) == scans(jobs.assumption_summary(spark, many_models))
+
+
 def test_ranked_residuals_are_not_computed_again(spark, many_models):
     assert scans(jobs.kolmogorov_smirnov(spark, many_models)) == 0
